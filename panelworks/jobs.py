@@ -12,7 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.plans import gold, silver
+from panelworks.functions import count_delimited_items
+from panelworks.operators import (
+    drop_if_present,
+    duplicate_keys,
+    exclude_prefix,
+    fill_zero,
+    forward_fill,
+    keep_first,
+    null_counts,
+    with_position,
+)
+from panelworks.plans import gold, overview, quality, silver
+from panelworks.schemas import (
+    GOLD_KEY,
+    VACCINATION_CUMULATIVE_COLUMNS,
+    VACCINATION_DAILY_COLUMNS,
+    VACCINATION_SOURCE_COLUMNS,
+)
+from panelworks.session import work_dir
 from panelworks.sources import (
     feed_failures,
     flatten_feed_records,
@@ -90,3 +108,239 @@ def gold_country_year(spark: SparkSession, root: str) -> DataFrame:
     return gold.gold_country_year(
         silver_cases(spark, root), silver_life_expectancy(spark, root), silver_vaccination(spark, root)
     )
+
+
+def _silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "cases": silver_cases(spark, root),
+        "life_expectancy": silver_life_expectancy(spark, root),
+        "vaccination": silver_vaccination(spark, root),
+    }
+
+
+def first_population_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return gold.first_population_per_year(silver_cases(spark, root))
+
+
+def join_cases_life_expectancy(spark: SparkSession, root: str) -> DataFrame:
+    return gold.join_cases_life_expectancy(cases_yearly(spark, root), latest_life_expectancy(spark, root))
+
+
+def join_vaccination_yearly(spark: SparkSession, root: str) -> DataFrame:
+    return gold.join_vaccination_yearly(join_cases_life_expectancy(spark, root), vaccination_yearly(spark, root))
+
+
+def per_capita_rates(spark: SparkSession, root: str) -> DataFrame:
+    return gold.per_capita_rates(cases_yearly(spark, root), vaccination_yearly(spark, root))
+
+
+def sort_gold_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows with their 1-based position in (iso_code, year, location) order."""
+    work_dir(spark)
+    return with_position(gold_country_year(spark, root), list(GOLD_KEY))
+
+
+# Quality and overviews -------------------------------------------------------
+
+def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    return quality.quality_metrics(s["cases"], s["life_expectancy"], s["vaccination"])
+
+
+def row_counts_per_source(spark: SparkSession, root: str) -> DataFrame:
+    return overview.row_counts_per_source(_silver(spark, root))
+
+
+def distinct_areas_per_source(spark: SparkSession, root: str) -> DataFrame:
+    return overview.distinct_areas_per_source(_silver(spark, root))
+
+
+def distinct_area_counts(spark: SparkSession, root: str) -> DataFrame:
+    return overview.distinct_area_counts(_silver(spark, root))
+
+
+def approx_distinct_areas(spark: SparkSession, root: str) -> DataFrame:
+    return overview.approx_distinct_areas(_silver(spark, root))
+
+
+def date_ranges_per_source(spark: SparkSession, root: str) -> DataFrame:
+    return overview.date_ranges_per_source(_silver(spark, root))
+
+
+def shared_area_keys(spark: SparkSession, root: str) -> DataFrame:
+    return overview.shared_area_keys(_silver(spark, root))
+
+
+def missing_area_keys(spark: SparkSession, root: str) -> DataFrame:
+    return overview.missing_area_keys(_silver(spark, root))
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return overview.source_coverage(_silver(spark, root))
+
+
+def mean_max_vaccine_types(spark: SparkSession, root: str) -> DataFrame:
+    return overview.mean_max_vaccine_types(silver_vaccination(spark, root))
+
+
+def vaccination_null_share(spark: SparkSession, root: str) -> DataFrame:
+    return overview.vaccination_null_share(silver_vaccination(spark, root))
+
+
+def negative_new_cases(spark: SparkSession, root: str) -> DataFrame:
+    return overview.negative_new_cases(silver_cases(spark, root))
+
+
+def life_expectancy_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    return overview.life_expectancy_out_of_range(silver_life_expectancy(spark, root))
+
+
+def zero_case_areas(spark: SparkSession, root: str) -> DataFrame:
+    return overview.zero_case_areas(silver_cases(spark, root))
+
+
+def null_counts_per_column(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the typed raw case and vaccination inputs."""
+    return null_counts(read_case_reports(spark, root), CASE_REPORTS).unionByName(
+        null_counts(read_vaccination_csv(spark, root), VACCINATION_REPORTS)
+    )
+
+
+def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surplus rows per natural key in the raw inputs, before deduplication."""
+    renamed = silver.indicator_rename_select(silver.indicator_country_both_sexes(flatten_indicator_feed(spark, root)))
+    return (
+        duplicate_keys(read_case_reports(spark, root), ["iso_code", "date"], "cases")
+        .unionByName(duplicate_keys(renamed, ["iso_code", "year"], "life_expectancy"))
+        .unionByName(duplicate_keys(read_vaccination_csv(spark, root), ["iso_code", "date"], "vaccination"))
+    )
+
+
+# Row-level steps ---------------------------------------------------------------
+
+def parse_report_dates(spark: SparkSession, root: str) -> DataFrame:
+    """record_id, the report date parsed from text, and its calendar year."""
+    return read_case_reports(spark, root).select("record_id", "date", F.year("date").alias("year"))
+
+
+def count_vaccine_items(spark: SparkSession, root: str) -> DataFrame:
+    return read_vaccination_csv(spark, root).select(
+        "line_id", "vaccines", count_delimited_items("vaccines").alias("num_vaccine_types")
+    )
+
+
+def cases_zero_fill(spark: SparkSession, root: str) -> DataFrame:
+    return fill_zero(read_case_reports(spark, root), silver.CASE_FILLED_COLUMNS)
+
+
+def vaccination_daily_zero_fill(spark: SparkSession, root: str) -> DataFrame:
+    return fill_zero(read_vaccination_csv(spark, root), VACCINATION_DAILY_COLUMNS)
+
+
+def dedup_case_reports(spark: SparkSession, root: str) -> DataFrame:
+    return keep_first(read_case_reports(spark, root), ["iso_code", "date"], ["record_id"])
+
+
+def dedup_vaccination_reports(spark: SparkSession, root: str) -> DataFrame:
+    return keep_first(read_vaccination_csv(spark, root), ["iso_code", "date"], ["line_id"])
+
+
+def drop_null_case_keys(spark: SparkSession, root: str) -> DataFrame:
+    return read_case_reports(spark, root).dropna(subset=["iso_code"])
+
+
+def exclude_aggregate_areas(spark: SparkSession, root: str) -> DataFrame:
+    return exclude_prefix(read_case_reports(spark, root), "iso_code", silver.AGGREGATE_PREFIX)
+
+
+def indicator_country_both_sexes(spark: SparkSession, root: str) -> DataFrame:
+    return silver.indicator_country_both_sexes(flatten_indicator_feed(spark, root))
+
+
+def indicator_rename_select(spark: SparkSession, root: str) -> DataFrame:
+    return silver.indicator_rename_select(indicator_country_both_sexes(spark, root))
+
+
+def vaccination_drop_source_columns(spark: SparkSession, root: str) -> DataFrame:
+    return drop_if_present(read_vaccination_csv(spark, root), VACCINATION_SOURCE_COLUMNS)
+
+
+def forward_fill_vaccination(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative vaccination counts carried forward per area over unreported days."""
+    lines = read_vaccination_csv(spark, root).filter(F.col("iso_code").isNotNull()).select(
+        "line_id", "iso_code", "date", *VACCINATION_CUMULATIVE_COLUMNS
+    )
+    return forward_fill(lines, ["iso_code"], "date", "line_id", VACCINATION_CUMULATIVE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
+def _reference_sql() -> dict[str, str]:
+    from panelworks.plans.gold import JOINED_BODY_SQL, LATEST_LIFE_EXPECTANCY_BODY_SQL, _with_silver
+    from panelworks.plans.gold import CASES_YEARLY_BODY_SQL, VACCINATION_YEARLY_BODY_SQL
+    from panelworks.plans.silver import INDICATOR_RENAME_SELECT_SQL
+    from panelworks.schemas import CASE_REPORTS as CASE_SCHEMA, VACCINATION_REPORTS as VACC_SCHEMA
+    from panelworks.sources.cases import CASE_REPORTS_SQL
+    from panelworks.sources.indicator import FLATTENED_FEED_SQL
+    from panelworks.sources.vaccination import VACCINATION_REPORTS_SQL
+
+    cases = f"({CASE_REPORTS_SQL})"
+    vacc = f"({VACCINATION_REPORTS_SQL})"
+    case_cols = CASE_SCHEMA.fieldNames()
+    vacc_cols = VACC_SCHEMA.fieldNames()
+
+    def filled(cols, fill):
+        return ", ".join(f"coalesce({c}, 0.0) AS {c}" if c in fill else c for c in cols)
+
+    def first_per_key(src, order):
+        return f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY iso_code, date ORDER BY {order}) AS rn FROM {src}) WHERE rn = 1"
+
+    def nulls(src, table, cols):
+        return " UNION ALL ".join(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_count, count(*) AS rows FROM {src}"
+            for c in cols
+        )
+
+    def dups(src, keys, source):
+        k = ", ".join(keys)
+        return f"SELECT '{source}' AS source, count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {src})) AS duplicates FROM {src}"
+
+    window = "PARTITION BY iso_code ORDER BY date, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    renamed = f"({INDICATOR_RENAME_SELECT_SQL})"
+    return {
+        "parse_report_dates": f"SELECT record_id, date, CAST(year(date) AS INTEGER) AS year FROM {cases}",
+        "count_vaccine_items": f"SELECT line_id, vaccines, CAST(len(string_split(vaccines, ',')) AS INTEGER) AS num_vaccine_types FROM {vacc}",
+        "cases_zero_fill": f"SELECT {filled(case_cols, silver.CASE_FILLED_COLUMNS)} FROM {cases}",
+        "vaccination_daily_zero_fill": f"SELECT {filled(vacc_cols, VACCINATION_DAILY_COLUMNS)} FROM {vacc}",
+        "dedup_case_reports": first_per_key(cases, "record_id"),
+        "dedup_vaccination_reports": first_per_key(vacc, "line_id"),
+        "drop_null_case_keys": f"SELECT * FROM {cases} WHERE iso_code IS NOT NULL",
+        "exclude_aggregate_areas": f"SELECT * FROM {cases} WHERE NOT starts_with(iso_code, 'OWID_')",
+        "indicator_country_both_sexes": f"SELECT * FROM ({FLATTENED_FEED_SQL}) WHERE SpatialDimType = 'COUNTRY' AND Dim1 = 'SEX_BTSX'",
+        "indicator_rename_select": INDICATOR_RENAME_SELECT_SQL,
+        "vaccination_drop_source_columns": "SELECT " + ", ".join(c for c in vacc_cols if c not in VACCINATION_SOURCE_COLUMNS) + f" FROM {vacc}",
+        "forward_fill_vaccination": "SELECT line_id, iso_code, date, "
+        + ", ".join(f"last_value({c} IGNORE NULLS) OVER ({window}) AS {c}" for c in VACCINATION_CUMULATIVE_COLUMNS)
+        + f" FROM {vacc} WHERE iso_code IS NOT NULL",
+        "first_population_per_year": _with_silver(
+            "SELECT iso_code, year, location, arg_min(population, record_id) FILTER (WHERE population IS NOT NULL) AS population "
+            "FROM silver_cases WHERE year IS NOT NULL AND location IS NOT NULL GROUP BY iso_code, year, location"
+        ),
+        "join_cases_life_expectancy": _with_silver(
+            f"SELECT c.*, l.life_expectancy FROM ({CASES_YEARLY_BODY_SQL}) c JOIN ({LATEST_LIFE_EXPECTANCY_BODY_SQL}) l ON c.iso_code = l.iso_code"
+        ),
+        "join_vaccination_yearly": _with_silver(JOINED_BODY_SQL),
+        "per_capita_rates": _with_silver(
+            f"SELECT c.iso_code, c.year, c.location, c.total_deaths_year / nullif(c.population, 0) * 100000 AS death_rate_per_100k, "
+            f"v.max_people_vaccinated / nullif(c.population, 0) * 100 AS vaccination_rate FROM ({CASES_YEARLY_BODY_SQL}) c "
+            f"LEFT JOIN ({VACCINATION_YEARLY_BODY_SQL}) v ON c.iso_code = v.iso_code AND c.year = v.year"
+        ),
+        "null_counts_per_column": nulls(cases, CASE_REPORTS, case_cols) + " UNION ALL " + nulls(vacc, VACCINATION_REPORTS, vacc_cols),
+        "duplicate_key_counts": " UNION ALL ".join([
+            dups(cases, ["iso_code", "date"], "cases"),
+            dups(renamed, ["iso_code", "year"], "life_expectancy"),
+            dups(vacc, ["iso_code", "date"], "vaccination"),
+        ]),
+    }
+
+
+ROW_LEVEL_SQL = _reference_sql()

@@ -13,9 +13,11 @@ from panelworks.operators.dedup import keep_first
 from panelworks.operators.fill import forward_fill
 from panelworks.operators.keysets import key_membership
 from panelworks.operators.ordering import with_position
+from panelworks.operators.profiling import duplicate_keys, null_counts
 
 __all__ = [
     "drop_if_present",
+    "duplicate_keys",
     "exclude_prefix",
     "fill_zero",
     "filter_equals_if_present",
@@ -24,6 +26,7 @@ __all__ = [
     "keep_first",
     "key_membership",
     "last_non_null",
+    "null_counts",
     "rename_if_present",
     "select_if_present",
     "sum_or_zero",
