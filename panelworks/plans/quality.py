@@ -221,7 +221,7 @@ def report_lines(metrics: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the profiles, over the silver tables named
 # silver_cases, silver_life_expectancy and silver_vaccination.
 QUALITY_METRICS_BODY_SQL = """
-WITH c AS (
+SELECT * FROM (WITH c AS (
   SELECT count(*) AS row_count, count(DISTINCT iso_code) AS area_count,
          min(date) AS date_min, max(date) AS date_max,
          count(*) FILTER (WHERE new_cases < 0) AS negative_new_cases,
@@ -282,7 +282,7 @@ SELECT * FROM (
   UNION ALL SELECT 26, 'coverage', 'cases_not_life', cases_not_life, NULL FROM k
   UNION ALL SELECT 27, 'coverage', 'life_not_cases', life_not_cases, NULL FROM k
   UNION ALL SELECT 28, 'coverage', 'cases_not_vaccination', cases_not_vaccination, NULL FROM k
-)
+))
 """
 
 
