@@ -23,14 +23,18 @@ from panelworks.operators import (
     null_counts,
     with_position,
 )
-from panelworks.plans import gold, overview, quality, silver
+from panelworks import sources
+from panelworks.plans import extract, gold, incremental, overview, quality, refresh, silver
 from panelworks.schemas import (
+    GOLD,
     GOLD_KEY,
+    SILVER_CASES,
     VACCINATION_CUMULATIVE_COLUMNS,
     VACCINATION_DAILY_COLUMNS,
     VACCINATION_SOURCE_COLUMNS,
 )
-from panelworks.session import work_dir
+from panelworks.session import fresh_dir, work_dir
+from panelworks.sinks.files import read_csv, remove_own, write_csv
 from panelworks.sources import (
     feed_failures,
     flatten_feed_records,
@@ -38,7 +42,7 @@ from panelworks.sources import (
     normalize_vaccination_text,
     successful_responses,
 )
-from panelworks.sources.tables import read_table
+from panelworks.sources.tables import read_table, table_path
 
 CASE_REPORTS = "case_reports"
 VACCINATION_REPORTS = "vaccination_reports"
@@ -344,3 +348,144 @@ def _reference_sql() -> dict[str, str]:
 
 
 ROW_LEVEL_SQL = _reference_sql()
+
+
+# Extraction, exports and refresh ------------------------------------------------------
+#
+# These jobs write.  Without an explicit output location they write under a
+# new folder of the session's work folder (spark.checkpoint.dir).
+
+
+def _out(spark: SparkSession, out: str | None, label: str) -> str:
+    return out or fresh_dir(spark, label)
+
+
+def read_vaccination_optional(spark: SparkSession, root: str) -> DataFrame:
+    """Vaccination lines typed as in read_vaccination_csv; zero rows and a logged error if absent."""
+    return sources.read_vaccination_optional(spark, table_path(root, VACCINATION_REPORTS))
+
+
+def land_indicator_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one row per record of each successful feed response as the raw landing table."""
+    out = _out(spark, out, "indicator-landing")
+    return extract.land_indicator_feed(read_indicator_feed(spark, root), f"{out}/records", f"{out}/failures")
+
+
+def extract_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows yielded by each raw source, landing the feed on the way."""
+    out = _out(spark, out, "extract")
+    return extract.extract_sources(
+        spark,
+        table_path(root, CASE_REPORTS),
+        table_path(root, VACCINATION_REPORTS),
+        table_path(root, INDICATOR_FEED),
+        f"{out}/indicator_records",
+        f"{out}/indicator_failures",
+    )
+
+
+def export_gold_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write gold as a CSV folder in key order; return it read back with each row's position."""
+    out = _out(spark, out, "gold-csv")
+    write_csv(gold_country_year(spark, root).orderBy(*GOLD_KEY), out)
+    return with_position(read_csv(spark, out, GOLD), list(GOLD_KEY))
+
+
+def export_silver_cases_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write silver cases as a CSV folder; return it read back with the silver types."""
+    out = _out(spark, out, "silver-cases-csv")
+    write_csv(silver_cases(spark, root), out)
+    return read_csv(spark, out, SILVER_CASES)
+
+
+def row_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows read, removed per step and written by the three silver jobs, counted as they write."""
+    return refresh.row_audit(spark, root, _out(spark, out, "silver-audit"))
+
+
+def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild silver, quality metrics and report, and gold; return the published gold rows."""
+    return refresh.full_refresh(spark, root, _out(spark, out, "full-refresh"))
+
+
+# Batch merges ----------------------------------------------------------------------------
+
+
+def publication_months(reports: DataFrame) -> list[str]:
+    """The calendar months (UTC, 'yyyy-MM') in which reports were published, in order.
+
+    One value per month of the fixed publication span, so a few dozen.
+    """
+    months = reports.select(F.date_format("published_at", "yyyy-MM").alias("m")).distinct().orderBy("m")
+    return [row["m"] for row in months.collect()]
+
+
+def _next_month(month: str) -> str:
+    year, mon = int(month[:4]), int(month[5:7])
+    return f"{year + mon // 12:04d}-{mon % 12 + 1:02d}"
+
+
+def month_batch(reports: DataFrame, month: str) -> DataFrame:
+    """Reports published in `month`, as a range on published_at that Parquet can skip row groups by."""
+    start = F.to_timestamp(F.lit(f"{month}-01 00:00:00"))
+    end = F.to_timestamp(F.lit(f"{_next_month(month)}-01 00:00:00"))
+    return reports.filter((F.col("published_at") >= start) & (F.col("published_at") < end))
+
+
+def merge_case_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert case reports month by month of publication into an initially empty silver cases table."""
+    location = f"{_out(spark, out, 'merged-cases')}/silver_cases"
+    reports = read_case_reports(spark, root)
+    for month in publication_months(reports):
+        changed_path = fresh_dir(spark, "cases-changed")
+        incremental.upsert_case_batch(spark, location, month_batch(reports, month), changed_path)
+        remove_own(spark, changed_path)
+    return incremental.read_silver_cases(spark, location)
+
+
+def line_id_batches(lines: DataFrame, batches: int = 10) -> list[tuple[int | None, int | None]]:
+    """(low, high] line_id ranges holding near-equal numbers of lines.
+
+    Bounds are approximate quantiles of line_id (one small aggregate), so
+    nothing but the bounds reaches the driver.
+    """
+    probs = [i / batches for i in range(1, batches)]
+    bounds = lines.agg(F.percentile_approx("line_id", probs, 100000).alias("b")).first()["b"] or []
+    edges = [None, *bounds, None]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def _in_range(low, high):
+    cond = F.lit(True)
+    if low is not None:
+        cond = cond & (F.col("line_id") > F.lit(low))
+    if high is not None:
+        cond = cond & (F.col("line_id") <= F.lit(high))
+    return cond
+
+
+def merge_vaccination_batches(spark: SparkSession, root: str, out: str | None = None, batches: int = 10) -> DataFrame:
+    """Merge vaccination lines in consecutive line_id ranges into an initially empty silver table."""
+    base = _out(spark, out, "merged-vaccination")
+    lines = read_vaccination_csv(spark, root)
+    for low, high in line_id_batches(lines, batches):
+        incremental.merge_vaccination_batch(
+            spark, f"{base}/vaccination_lines", f"{base}/silver_vaccination", lines.filter(_in_range(low, high))
+        )
+    return incremental.read_silver_vaccination(spark, f"{base}/silver_vaccination")
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge case batches by publication month, replacing the gold rows of changed country-years."""
+    base = _out(spark, out, "incremental-gold")
+    latest_path, vaccination_path = f"{base}/latest_life_expectancy", f"{base}/vaccination_yearly"
+    latest_life_expectancy(spark, root).write.parquet(latest_path)
+    vaccination_yearly(spark, root).write.parquet(vaccination_path)
+    latest, vaccination = spark.read.parquet(latest_path), spark.read.parquet(vaccination_path)
+    reports = read_case_reports(spark, root)
+    for month in publication_months(reports):
+        changed_path = fresh_dir(spark, "cases-changed")
+        changed = incremental.upsert_case_batch(spark, f"{base}/silver_cases", month_batch(reports, month), changed_path)
+        incremental.refresh_gold_pairs(spark, f"{base}/gold", f"{base}/silver_cases", changed, latest, vaccination)
+        remove_own(spark, changed_path)
+    return incremental.read_gold(spark, f"{base}/gold")

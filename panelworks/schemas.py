@@ -148,3 +148,5 @@ QUALITY_METRICS = T.StructType([
     T.StructField("value_num", T.DoubleType()),
     T.StructField("value_text", T.StringType()),
 ])
+
+CASES_YEARLY = T.StructType([f for f in GOLD.fields if f.name in CASES_YEARLY_COLUMNS])

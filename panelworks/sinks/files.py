@@ -118,3 +118,47 @@ def read_published(spark: SparkSession, location: str, fmt: str = "parquet", sch
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(current_path(spark, location))
+
+
+# Paths and partition replacement -------------------------------------------------
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (scratch output)."""
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def replace_partitions(df: DataFrame, location: str, partition_cols: list[str], staging: str) -> None:
+    """Replace the partitions of `location` that `df` has rows for, leaving the others.
+
+    `df` is first written whole to `staging` (a new folder), which cuts its
+    lineage: `df` may itself read `location`, which Spark cannot overwrite
+    while reading it.  The staged rows then replace their partitions with a
+    dynamic overwrite, and the staging folder is removed.  Each write is one
+    Spark job with its own commit, so a lost executor only reruns tasks.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
+    staged = spark.read.parquet(staging).select(*df.columns)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(location)
+    )
+    remove_own(spark, staging)
+
+
+def replace_whole(df: DataFrame, location: str, staging: str) -> None:
+    """Replace the table at `location` with `df`, which may read `location` itself."""
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(location)
+    remove_own(spark, staging)
