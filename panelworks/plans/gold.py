@@ -159,3 +159,7 @@ CASES_YEARLY_SQL = _with_silver(CASES_YEARLY_BODY_SQL)
 VACCINATION_YEARLY_SQL = _with_silver(VACCINATION_YEARLY_BODY_SQL)
 LATEST_LIFE_EXPECTANCY_SQL = _with_silver(LATEST_LIFE_EXPECTANCY_BODY_SQL)
 GOLD_COUNTRY_YEAR_SQL = _with_silver(GOLD_BODY_SQL)
+# Gold as the exported file lists it: 1-based position in key order.
+GOLD_POSITIONED_SQL = _with_silver(
+    f"SELECT CAST(row_number() OVER (ORDER BY iso_code, year, location) AS INTEGER) AS position, * FROM ({GOLD_BODY_SQL})"
+)
