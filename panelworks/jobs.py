@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelworks.functions import count_delimited_items
 from panelworks.operators import (
@@ -411,34 +412,42 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
 # Batch merges ----------------------------------------------------------------------------
 
 
-def publication_months(reports: DataFrame) -> list[str]:
-    """The calendar months (UTC, 'yyyy-MM') in which reports were published, in order.
+PUBLICATION_MONTH = "publication_month"
+LINE_BATCH = "line_batch"
 
-    One value per month of the fixed publication span, so a few dozen.
+
+def stage_by_month(spark: SparkSession, reports: DataFrame, folder: str) -> DataFrame:
+    """Write reports once, partitioned by UTC publication month ('yyyy-MM'), and read them back.
+
+    Each monthly batch then reads only its own partition instead of
+    scanning the whole input once per month, and the staged copy cuts the
+    lineage, so a lost executor reruns a batch from it.
     """
-    months = reports.select(F.date_format("published_at", "yyyy-MM").alias("m")).distinct().orderBy("m")
-    return [row["m"] for row in months.collect()]
+    reports.withColumn(PUBLICATION_MONTH, F.date_format("published_at", "yyyy-MM")).write.partitionBy(
+        PUBLICATION_MONTH
+    ).parquet(folder)
+    return spark.read.schema(T.StructType([*reports.schema.fields, T.StructField(PUBLICATION_MONTH, T.StringType())])).parquet(folder)
 
 
-def _next_month(month: str) -> str:
-    year, mon = int(month[:4]), int(month[5:7])
-    return f"{year + mon // 12:04d}-{mon % 12 + 1:02d}"
+def publication_months(staged: DataFrame) -> list[str]:
+    """The publication months present, in order; one value per month of the span, so a few dozen."""
+    months = staged.select(PUBLICATION_MONTH).distinct().orderBy(PUBLICATION_MONTH)
+    return [row[PUBLICATION_MONTH] for row in months.collect()]
 
 
-def month_batch(reports: DataFrame, month: str) -> DataFrame:
-    """Reports published in `month`, as a range on published_at that Parquet can skip row groups by."""
-    start = F.to_timestamp(F.lit(f"{month}-01 00:00:00"))
-    end = F.to_timestamp(F.lit(f"{_next_month(month)}-01 00:00:00"))
-    return reports.filter((F.col("published_at") >= start) & (F.col("published_at") < end))
+def month_batch(staged: DataFrame, month: str) -> DataFrame:
+    """The reports published in `month`; a partition filter, so only that folder is read."""
+    return staged.filter(F.col(PUBLICATION_MONTH) == F.lit(month)).drop(PUBLICATION_MONTH)
 
 
 def merge_case_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert case reports month by month of publication into an initially empty silver cases table."""
-    location = f"{_out(spark, out, 'merged-cases')}/silver_cases"
-    reports = read_case_reports(spark, root)
-    for month in publication_months(reports):
+    base = _out(spark, out, "merged-cases")
+    location = f"{base}/silver_cases"
+    staged = stage_by_month(spark, read_case_reports(spark, root), f"{base}/_batches")
+    for month in publication_months(staged):
         changed_path = fresh_dir(spark, "cases-changed")
-        incremental.upsert_case_batch(spark, location, month_batch(reports, month), changed_path)
+        incremental.upsert_case_batch(spark, location, month_batch(staged, month), changed_path)
         remove_own(spark, changed_path)
     return incremental.read_silver_cases(spark, location)
 
@@ -464,14 +473,24 @@ def _in_range(low, high):
     return cond
 
 
+def stage_by_line_range(spark: SparkSession, lines: DataFrame, ranges, folder: str) -> DataFrame:
+    """Write lines once, partitioned by the index of their line_id range, and read them back."""
+    index = F.lit(None).cast("int")
+    for i, (low, high) in reversed(list(enumerate(ranges))):
+        index = F.when(_in_range(low, high), F.lit(i)).otherwise(index)
+    lines.withColumn(LINE_BATCH, index).write.partitionBy(LINE_BATCH).parquet(folder)
+    return spark.read.schema(T.StructType([*lines.schema.fields, T.StructField(LINE_BATCH, T.IntegerType())])).parquet(folder)
+
+
 def merge_vaccination_batches(spark: SparkSession, root: str, out: str | None = None, batches: int = 10) -> DataFrame:
     """Merge vaccination lines in consecutive line_id ranges into an initially empty silver table."""
     base = _out(spark, out, "merged-vaccination")
     lines = read_vaccination_csv(spark, root)
-    for low, high in line_id_batches(lines, batches):
-        incremental.merge_vaccination_batch(
-            spark, f"{base}/vaccination_lines", f"{base}/silver_vaccination", lines.filter(_in_range(low, high))
-        )
+    ranges = line_id_batches(lines, batches)
+    staged = stage_by_line_range(spark, lines, ranges, f"{base}/_batches")
+    for i in range(len(ranges)):
+        batch = staged.filter(F.col(LINE_BATCH) == F.lit(i)).drop(LINE_BATCH)
+        incremental.merge_vaccination_batch(spark, f"{base}/vaccination_lines", f"{base}/silver_vaccination", batch)
     return incremental.read_silver_vaccination(spark, f"{base}/silver_vaccination")
 
 
@@ -482,10 +501,10 @@ def incremental_gold_refresh(spark: SparkSession, root: str, out: str | None = N
     latest_life_expectancy(spark, root).write.parquet(latest_path)
     vaccination_yearly(spark, root).write.parquet(vaccination_path)
     latest, vaccination = spark.read.parquet(latest_path), spark.read.parquet(vaccination_path)
-    reports = read_case_reports(spark, root)
-    for month in publication_months(reports):
+    staged = stage_by_month(spark, read_case_reports(spark, root), f"{base}/_batches")
+    for month in publication_months(staged):
         changed_path = fresh_dir(spark, "cases-changed")
-        changed = incremental.upsert_case_batch(spark, f"{base}/silver_cases", month_batch(reports, month), changed_path)
+        changed = incremental.upsert_case_batch(spark, f"{base}/silver_cases", month_batch(staged, month), changed_path)
         incremental.refresh_gold_pairs(spark, f"{base}/gold", f"{base}/silver_cases", changed, latest, vaccination)
         remove_own(spark, changed_path)
     return incremental.read_gold(spark, f"{base}/gold")

@@ -159,11 +159,21 @@ def test_incremental_gold_refresh_equals_full_build(spark, data_root, scratch):
     assert_matches_sql(jobs.incremental_gold_refresh(spark, root, f"{scratch}/g"), root, gold.GOLD_COUNTRY_YEAR_SQL)
 
 
-def test_month_batches_cover_every_report_once(spark, data_root):
+def test_month_batches_cover_every_report_once(spark, data_root, scratch):
     reports = jobs.read_case_reports(spark, os.path.join(data_root, "odd"))
-    months = jobs.publication_months(reports)
+    staged = jobs.stage_by_month(spark, reports, f"{scratch}/months")
+    months = jobs.publication_months(staged)
     assert months == sorted(months)
-    assert sum(jobs.month_batch(reports, m).count() for m in months) == reports.count()
+    assert sum(jobs.month_batch(staged, m).count() for m in months) == reports.count()
+    assert jobs.month_batch(staged, months[0]).columns == reports.columns
+
+
+def test_line_ranges_cover_every_line_once(spark, data_root, scratch):
+    lines = jobs.read_vaccination_csv(spark, os.path.join(data_root, "odd"))
+    ranges = jobs.line_id_batches(lines, 10)
+    staged = jobs.stage_by_line_range(spark, lines, ranges, f"{scratch}/ranges")
+    counts = [staged.filter(staged[jobs.LINE_BATCH] == i).count() for i in range(len(ranges))]
+    assert sum(counts) == lines.count()
 
 
 def test_duckdb_is_available():
