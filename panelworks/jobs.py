@@ -152,6 +152,11 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_metrics(s["cases"], s["life_expectancy"], s["vaccination"])
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality metrics rendered as report lines (line_no, line): banners, four sections, one line per metric."""
+    return quality.report_lines(quality_metrics(spark, root))
+
+
 def row_counts_per_source(spark: SparkSession, root: str) -> DataFrame:
     return overview.row_counts_per_source(_silver(spark, root))
 

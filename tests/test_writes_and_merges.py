@@ -178,3 +178,25 @@ def test_line_ranges_cover_every_line_once(spark, data_root, scratch):
 
 def test_duckdb_is_available():
     assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quality_report_renders_every_metric(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    metrics = jobs.quality_metrics(spark, root).orderBy("position").collect()
+    lines = [r["line"] for r in jobs.quality_report(spark, root).orderBy("line_no").collect()]
+    assert lines[0] == "=== DATA QUALITY REPORT ==="
+    assert lines[-1].strip() == "=== END OF REPORT ==="
+    body = [line for line in lines if line.startswith("  ")]
+    assert len(body) == len(metrics) == 28
+    for row, line in zip(metrics, body):
+        label, value = line[2:].split(": ", 1)
+        assert label == row["metric"]
+        if row["value_text"] is not None:
+            assert value == row["value_text"]
+        elif row["value_num"] is None:
+            assert value == "n/a"
+        else:
+            assert float(value) == pytest.approx(row["value_num"])
+    sections = [line.strip() for line in lines if line.strip().startswith("[ ")]
+    assert sections == [f"[ {s} ]" for s in dict.fromkeys(r["section"] for r in metrics)]
