@@ -171,6 +171,24 @@ def _metric_rows(profile: DataFrame, section: str) -> DataFrame:
     return profile.select(F.inline(F.array(*entries)))
 
 
+PROFILES = {"cases": cases_profile, "life_expectancy": life_expectancy_profile, "vaccination": vaccination_profile}
+
+
+def section_metrics(source: str, silver_table: DataFrame) -> DataFrame:
+    """The metric rows of one source's section, from that source's silver table alone."""
+    return _metric_rows(PROFILES[source](silver_table), source)
+
+
+def area_set(silver_table: DataFrame) -> DataFrame:
+    """The distinct non-null areas of a silver table (one column, iso_code)."""
+    return silver_table.select("iso_code").filter(F.col("iso_code").isNotNull()).distinct()
+
+
+def coverage_metrics(area_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """The coverage section's metric rows from each source's set of areas."""
+    return _metric_rows(coverage_counts(key_membership({name: area_sets[name] for name in SOURCES})), "coverage")
+
+
 def quality_metrics(silver_cases: DataFrame, silver_life_expectancy: DataFrame, silver_vaccination: DataFrame) -> DataFrame:
     """The 28 metric rows (position, section, metric, value_num, value_text).
 

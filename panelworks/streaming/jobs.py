@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelworks.plans import gold, incremental, quality
 from panelworks.schemas import CASE_REPORTS_RAW, INDICATOR_FEED, VACCINATION_REPORTS_TEXT
 from panelworks.session import fresh_dir
-from panelworks.sinks.files import remove_own, replace_whole
+from panelworks.sinks.files import path_exists, remove_own, replace_whole
 from panelworks.sources import feed_failures, flatten_feed_records, normalize_case_reports, normalize_vaccination_text
 
 log = logging.getLogger(__name__)
@@ -71,6 +71,12 @@ class StreamTables:
     def quality_metrics(self) -> str:
         return f"{self.root}/quality_metrics"
 
+    def metric_section(self, source: str) -> str:
+        return f"{self.root}/_metric_sections/{source}"
+
+    def area_set(self, source: str) -> str:
+        return f"{self.root}/_area_sets/{source}"
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/_progress/{stream}"
 
@@ -97,13 +103,40 @@ def _start(
     return query
 
 
-def refresh_quality_metrics(spark: SparkSession, tables: StreamTables) -> None:
-    """Recompute the 28 metrics from the silver tables as they stand now."""
-    metrics = quality.quality_metrics(
-        incremental.read_silver_cases(spark, tables.silver_cases),
-        incremental.read_silver_life_expectancy(spark, tables.silver_life_expectancy),
-        incremental.read_silver_vaccination(spark, tables.silver_vaccination),
-    )
+def _read_silver(spark: SparkSession, tables: StreamTables, source: str) -> DataFrame:
+    readers = {
+        "cases": (incremental.read_silver_cases, tables.silver_cases),
+        "life_expectancy": (incremental.read_silver_life_expectancy, tables.silver_life_expectancy),
+        "vaccination": (incremental.read_silver_vaccination, tables.silver_vaccination),
+    }
+    read, location = readers[source]
+    return read(spark, location)
+
+
+def _store_section(spark: SparkSession, tables: StreamTables, source: str) -> None:
+    """Profile one source's silver table: store its metric rows and its set of areas."""
+    silver_table = _read_silver(spark, tables, source)
+    replace_whole(quality.section_metrics(source, silver_table), tables.metric_section(source), fresh_dir(spark, "section"))
+    replace_whole(quality.area_set(silver_table), tables.area_set(source), fresh_dir(spark, "areas"))
+
+
+def refresh_quality_metrics(spark: SparkSession, tables: StreamTables, changed: str) -> None:
+    """Bring the 28 metrics up to date after `changed` ('cases', 'life_expectancy' or
+    'vaccination') received a batch.
+
+    Only the changed source's silver table is profiled again; the other
+    sections and area sets are read as stored (profiled once if missing).
+    Coverage comes from the three area sets, one row per area, not from the
+    silver tables.
+    """
+    for source in quality.SOURCES:
+        if source == changed or not path_exists(spark, tables.metric_section(source)):
+            _store_section(spark, tables, source)
+    sections = [spark.read.parquet(tables.metric_section(source)) for source in quality.SOURCES]
+    coverage = quality.coverage_metrics({s: spark.read.parquet(tables.area_set(s)) for s in quality.SOURCES})
+    metrics = sections[0]
+    for part in [*sections[1:], coverage]:
+        metrics = metrics.unionByName(part)
     replace_whole(metrics, tables.quality_metrics, fresh_dir(spark, "metrics"))
 
 
@@ -135,7 +168,7 @@ def run_cases_stream(
                 incremental.refresh_gold_pairs(spark, tables.gold, tables.silver_cases, changed, latest, vaccination)
             remove_own(spark, changed_path)
             if metrics:
-                refresh_quality_metrics(spark, tables)
+                refresh_quality_metrics(spark, tables, "cases")
 
     return _start(spark, source, CASE_REPORTS_RAW, tables.checkpoint("cases"), handle,
                   max_files_per_trigger, available_now, "case_reports")
@@ -157,7 +190,7 @@ def run_vaccination_stream(
                 spark, tables.vaccination_lines, tables.silver_vaccination, normalize_vaccination_text(batch)
             )
             if metrics:
-                refresh_quality_metrics(spark, tables)
+                refresh_quality_metrics(spark, tables, "vaccination")
 
     return _start(spark, source, VACCINATION_REPORTS_TEXT, tables.checkpoint("vaccination"), handle,
                   max_files_per_trigger, available_now, "vaccination_reports")
@@ -198,7 +231,7 @@ def run_indicator_stream(
                 landed = spark.read.parquet(f"{tables.indicator_landing}/batch={batch_id}")
                 incremental.upsert_life_expectancy_batch(spark, tables.silver_life_expectancy, landed)
                 if metrics:
-                    refresh_quality_metrics(spark, tables)
+                    refresh_quality_metrics(spark, tables, "life_expectancy")
 
     return _start(spark, source, INDICATOR_FEED, tables.checkpoint("indicator"), handle,
                   max_files_per_trigger, available_now, "indicator_feed")
