@@ -451,9 +451,7 @@ def merge_case_batches(spark: SparkSession, root: str, out: str | None = None) -
     location = f"{base}/silver_cases"
     staged = stage_by_month(spark, read_case_reports(spark, root), f"{base}/_batches")
     for month in publication_months(staged):
-        changed_path = fresh_dir(spark, "cases-changed")
-        incremental.upsert_case_batch(spark, location, month_batch(staged, month), changed_path)
-        remove_own(spark, changed_path)
+        incremental.upsert_case_batch(spark, location, month_batch(staged, month))
     return incremental.read_silver_cases(spark, location)
 
 

@@ -159,14 +159,16 @@ def run_cases_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _TABLE_LOCK:
-            changed_path = fresh_dir(spark, f"cases-changed-{batch_id}")
+            derived = yearly or gold_inputs is not None
+            changed_path = fresh_dir(spark, f"cases-changed-{batch_id}") if derived else None
             changed = incremental.upsert_case_batch(spark, tables.silver_cases, normalize_case_reports(batch), changed_path)
             if yearly:
                 incremental.refresh_cases_yearly_pairs(spark, tables.cases_yearly, tables.silver_cases, changed)
             if gold_inputs is not None:
                 latest, vaccination = gold_inputs
                 incremental.refresh_gold_pairs(spark, tables.gold, tables.silver_cases, changed, latest, vaccination)
-            remove_own(spark, changed_path)
+            if changed_path is not None:
+                remove_own(spark, changed_path)
             if metrics:
                 refresh_quality_metrics(spark, tables, "cases")
 
