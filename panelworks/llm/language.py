@@ -26,7 +26,8 @@ PREDICTIONS = "doc_id bigint, lang_pred string, score double"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FEATURES = 9  # per word, padded with the constant feature 0
-_WORDS_AT_ONCE = 1_000_000
+_CHARS_AT_ONCE = 1_500_000
+_VOCABULARY = 200_000  # words whose scores a worker remembers
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -60,7 +61,7 @@ class LanguageModel:
 
     def word_rows(self, words: list[str]) -> np.ndarray:
         """Numbers of the words in the table of node scores, which grows with the vocabulary met."""
-        if len(self._row) > 500_000:
+        if len(self._row) > _VOCABULARY:
             self._row, self._scores = {}, None
         known = self._row
         rows = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
@@ -180,18 +181,19 @@ def fit_language_model(
 def _shares(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
     """Mean posterior of each language over the words of each text; zero without letters."""
     shares = np.zeros((len(texts), len(model.languages)))
-    words = [letter_words(t) for t in texts]
-    lengths = np.array([len(w) for w in words])
-    order = np.argsort(-lengths, kind="stable")
-    order = order[lengths[order] > 0]
-    group = np.cumsum(lengths[order]) // _WORDS_AT_ONCE
-    for g in np.unique(group):
-        chosen = order[group == g]
-        scores = model.word_scores([w for i in chosen for w in words[i]])
-        posterior, _ = posteriors(scores, lengths[chosen], model.moves)
-        ends = np.cumsum(lengths[chosen])
-        sums = np.add.reduceat(posterior, ends - lengths[chosen], axis=0)
-        shares[chosen] = sums / lengths[chosen, None]
+    sizes = np.array([len(t) if t else 0 for t in texts])
+    longest_first = np.argsort(-sizes, kind="stable")
+    group = np.cumsum(sizes[longest_first]) // _CHARS_AT_ONCE
+    for chosen in np.split(longest_first, np.flatnonzero(np.diff(group)) + 1):
+        words = [letter_words(texts[i]) for i in chosen]
+        lengths = np.array([len(w) for w in words])
+        order = np.argsort(-lengths, kind="stable")
+        order = order[lengths[order] > 0]
+        if len(order):
+            lengths = lengths[order]
+            scores = model.word_scores([w for i in order for w in words[i]])
+            posterior, _ = posteriors(scores, lengths, model.moves)
+            shares[chosen[order]] = np.add.reduceat(posterior, np.cumsum(lengths) - lengths, axis=0) / lengths[:, None]
     return shares
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelworks.llm.words import texts, whole_groups
 
 GRAM = 8  # words hashed together as a candidate minimiser
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 class _Powers:
@@ -174,7 +174,7 @@ def _repeats_in_buckets(packed: DataFrame, window: int) -> DataFrame:
     """`doc_id`, `start` and `stop` (words) of windows that a smaller `doc_id` also has."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, ["minimiser"]):
+        for batch in whole_groups(batches, ["minimiser"], rows=2000):
             table = WordTable(batch.column("words").to_pylist())
             at = table.windows(window)
             row = np.repeat(np.arange(len(table.counts)), table.counts)[at]

@@ -45,26 +45,27 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
     return df.mapInArrow(run, schema)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by `keys` (integers, never null) so that no group is cut."""
-    held: list[pa.RecordBatch] = []
-
-    def joined() -> pa.RecordBatch:
-        return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by `keys` (integers, never null) so that no group is cut.
 
+    Each batch given back has about `rows` rows, or one larger group.
+    """
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        if not batch.num_rows:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
             continue
-        columns = [batch.column(k).to_numpy() for k in keys]
-        if held and any(held[-1].column(k)[-1].as_py() != c[0] for k, c in zip(keys, columns)):
-            yield joined()
-            held = []
-        last_group = np.logical_or.reduce([c != c[-1] for c in columns])
-        cut = int(np.flatnonzero(last_group)[-1]) + 1 if last_group.any() else 0
-        if cut:
-            held.append(batch.slice(0, cut))
-            yield joined()
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield joined()
+        joined = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        columns = [joined.column(k).to_numpy() for k in keys]
+        borders = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+        at = 0
+        while len(borders) and borders[-1] - at >= rows:
+            end = int(borders[np.searchsorted(borders, at + rows)])
+            yield joined.slice(at, end - at)
+            at = end
+        if len(borders) and borders[-1] > at:
+            yield joined.slice(at, int(borders[-1]) - at)
+            at = int(borders[-1])
+        held = [joined.slice(at)]
+    if held := [b for b in held if b.num_rows]:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
