@@ -30,11 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of the texts that repeat earlier ones; documents left without text go."""
-    changed = dedup_lines(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_text"))
-    length = F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("_text"))
-    joined = docs.join(changed, F.col("doc_id") == F.col("_id"), "left").where("_text is null or trim(_text) <> ''")
-    return joined.withColumns({"text": text, "n_chars": length.cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    changed = F.col("n_removed") > 0
+    kept = dedup_lines(docs).where(~changed | (F.trim("text") != ""))
+    length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,16 +16,34 @@ def _words(line: Column) -> Column:
     return F.split(F.trim(line), " ")
 
 
-def _half_keys(words: Column) -> Column:
+def _half_keys(words: Column) -> dict[str, Column]:
     """Hashed first and last halves, counted for the line's own length and for one word less.
 
     A single edit leaves one half untouched, so lines one word apart share a key.
     """
-    keys = []
-    for length in (F.size(words), F.size(words) - 1):
+    keys = {}
+    for shorter in (0, 1):
+        length = F.size(words) - shorter
         half = F.floor(length / 2).cast("int")
-        keys += [F.xxhash64(length, F.lit("first"), F.slice(words, 1, half)), F.xxhash64(length, F.lit("last"), F.slice(words, -half, half))]
-    return F.array(*keys)
+        keys[f"first_{shorter}"] = F.xxhash64(length, F.lit(1), F.slice(words, 1, half))
+        keys[f"last_{shorter}"] = F.xxhash64(length, F.lit(2), F.slice(words, -half, half))
+    return keys
+
+
+def _place(doc_id: Column, pos: Column) -> Column:
+    """One number that orders lines by document, then place."""
+    return (doc_id.cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + pos).cast("decimal(38,0)")
+
+
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """`doc_id`, `pos` and `words` of every line that is long enough."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "_line"))
+    return lines.select("doc_id", "pos", _words(F.col("_line")).alias("words")).where(F.size("words") >= min_words)
+
+
+def _line_key(words: Column) -> list[Column]:
+    """128 bits that name a line by its words."""
+    return [F.xxhash64(words).alias("line"), F.xxhash64(F.lit(1), words).alias("check")]
 
 
 def _without(words: Column, i: Column) -> Column:
@@ -49,41 +67,39 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """`line` keys of distinct lines that have an earlier line one word apart."""
-    halves = distinct.select("line", "first", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
-    wanted = halves.join(shared.select("half"), "half").select("line", "first").distinct()
-    by_doc = wanted.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_list(F.struct("first.pos", "line")).alias("_wanted"))
+    """`place` of the first occurrence of each line that has an earlier line one word apart."""
+    halves = distinct.select("line", F.explode(F.array_distinct(F.array("first_0", "last_0", "first_1", "last_1"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
+    wanted = distinct.join(halves.join(shared, "half").select("line").distinct(), "line", "left_semi")
+    by_doc = wanted.groupBy(F.col("doc_id").alias("_lines_of")).agg(F.collect_list(F.struct("pos", "place")).alias("_wanted"))
     texts = (
-        docs.join(by_doc, docs["doc_id"] == by_doc["_id"])
-        .select("doc_id", F.split("text", "\n").alias("_lines"), F.explode("_wanted").alias("_one"))
-        .select(
-            F.col("_one.line").alias("line"),
-            F.struct("doc_id", "_one.pos").alias("first"),
-            _words(F.get("_lines", F.col("_one.pos"))).alias("words"),
-        )
+        docs.join(by_doc, F.col("doc_id") == F.col("_lines_of"))
+        .select(F.split("text", "\n").alias("_lines"), F.explode("_wanted").alias("_one"))
+        .select("_one.place", _words(F.get("_lines", F.col("_one.pos"))).alias("words"))
         .checkpoint()
     )
-    variants = texts.select(
-        "line", "first", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("out")
-    ).select("line", "first", "out", F.xxhash64(_without(F.col("words"), F.col("out"))).alias("variant"))
-    replaced = variants.groupBy("variant", "out").agg(F.min(F.struct("first", "line")).alias("other"), F.count("*").alias("n")).where("n > 1")
-    candidates = variants.join(replaced, ["variant", "out"]).select("line", F.col("other.line").alias("other"))
-    whole = texts.select(F.xxhash64("words").alias("variant"), F.col("line").alias("other"))
-    longer = variants.join(whole, "variant").select("line", "other")
-    pairs = candidates.union(longer).union(longer.select(F.col("other").alias("line"), F.col("line").alias("other"))).distinct()
-    others = texts.select(F.col("line").alias("other"), F.col("first").alias("other_first"), F.col("words").alias("other_words"))
+    variants = texts.select("place", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("out")).select(
+        "place", "out", F.xxhash64(_without(F.col("words"), F.col("out"))).alias("variant")
+    )
+    replaced = variants.groupBy("variant", "out").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1")
+    same_variant = variants.join(replaced, ["variant", "out"]).select("place", "other")
+    whole = texts.select(F.xxhash64("words").alias("variant"), F.col("place").alias("other"))
+    one_longer = variants.join(whole, "variant").select("place", "other")
+    pairs = same_variant.union(one_longer).select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
+    others = texts.select(F.col("place").alias("other"), F.col("words").alias("other_words"))
     return (
-        pairs.join(texts, "line")
+        pairs.where("other < place")
+        .distinct()
+        .join(texts, "place")
         .join(others, "other")
-        .where((F.col("other_first") < F.col("first")) & one_edit_apart(F.col("words"), F.col("other_words")))
-        .select("line")
+        .where(one_edit_apart(F.col("words"), F.col("other_words")))
+        .select("place")
         .distinct()
     )
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """`doc_id`, `text`, `n_lines` and `n_removed`: every text without its repeated lines.
+    """`docs` without repeated lines, plus `n_lines` and `n_removed`.
 
     A line goes if an earlier one (by `doc_id`, then place) has the same words
     or is one word apart, also when that one goes too.  Words are separated
@@ -93,38 +109,36 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     A null text stays null with 0 lines; a text whose lines all go becomes
     empty.  Rows without `doc_id` have no place in the order and stay as they
     are.  Rows that share a `doc_id` lose a line place if any of them does.
-    Columns other than `doc_id` and `text` are ignored.
+    Other columns pass through; any named `n_lines` or `n_removed` are replaced.
     """
     rows = docs.select("doc_id", "text")
-    words = _words(F.col("_line"))
-    lines = (
-        rows.where("doc_id is not null")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "_line"))
-        .withColumn("_words", words)
-        .where(F.size("_words") >= min_words)
-        .select(
-            F.struct("doc_id", "pos").alias("at"),
-            F.unhex(F.md5(F.array_join("_words", " "))).alias("line"),
-            _half_keys(F.col("_words")).alias("halves"),
-        )
+    lines = _lines(rows, min_words)
+    keyed = lines.select(*_line_key(F.col("words")), _place(F.col("doc_id"), F.col("pos")).alias("place"), *(k.alias(n) for n, k in _half_keys(F.col("words")).items()))
+    per_line = F.lit(1 << 31).cast("decimal(10,0)")
+    distinct = (
+        keyed.groupBy("line", "check")
+        .agg(F.min("place").alias("place"), F.count("*").alias("n"), *(F.first(n).alias(n) for n in _half_keys(F.col("words"))))
+        .withColumn("doc_id", F.floor(F.col("place") / per_line).cast("bigint"))
+        .withColumn("pos", (F.col("place") - F.col("doc_id").cast("decimal(20,0)") * per_line).cast("int"))
         .checkpoint()
     )
-    distinct = lines.groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves")).checkpoint()
-    near = _near_repeats(rows, distinct).withColumn("near", F.lit(True))
-    verdicts = distinct.select("line", "first").join(near, "line", "left").checkpoint()
+    near = _near_repeats(rows, distinct).select("place", F.lit(True).alias("near"))
+    repeated = distinct.select("line", "check", "place", "n").join(near, "place", "left").where("n > 1 or near").drop("n").checkpoint()
     removed = (
-        lines.select("at", "line")
-        .join(verdicts, "line")
-        .where((F.col("at") != F.col("first")) | F.col("near"))
-        .groupBy(F.col("at.doc_id").alias("_id"))
-        .agg(F.collect_set("at.pos").alias("_gone"))
+        lines.select("doc_id", "pos", *_line_key(F.col("words")))
+        .join(repeated, ["line", "check"])
+        .where((_place(F.col("doc_id"), F.col("pos")) != F.col("place")) | F.col("near"))
+        .groupBy(F.col("doc_id").alias("_lines_of"))
+        .agg(F.collect_set("pos").alias("_lines_gone"))
     )
     split = F.split("text", "\n")
-    gone = F.coalesce("_gone", F.array().cast("array<int>"))
+    gone = F.coalesce("_lines_gone", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains(gone, i)), "\n")
-    return rows.join(removed, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id",
-        F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size(split), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.size(gone).cast("bigint").alias("n_removed"),
+    counted = docs.join(removed, F.col("doc_id") == F.col("_lines_of"), "left").withColumns(
+        {
+            "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("bigint"),
+            "n_removed": F.size(gone).cast("bigint"),
+            "text": F.when(F.col("_lines_gone").isNull(), F.col("text")).otherwise(kept),
+        }
     )
+    return counted.drop("_lines_of", "_lines_gone")

@@ -74,7 +74,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines of every document repeat earlier ones, and what stays."""
-    kept = dedup_lines(read_table(spark, root, "documents"))
+    kept = dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
 
 
