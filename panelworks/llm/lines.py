@@ -46,8 +46,13 @@ def _line_key(words: Column) -> list[Column]:
     return [F.xxhash64(words).alias("line"), F.xxhash64(F.lit(1), words).alias("check")]
 
 
-def _without(words: Column, i: Column) -> Column:
-    return F.concat(F.slice(words, 1, i - 1), F.slice(words, i + 1, F.size(words)))
+def _variants(words: Column) -> Column:
+    """Hashes of the line with each of its words left out in turn."""
+
+    def without(i: Column) -> Column:
+        return F.xxhash64(F.concat(F.slice(words, 1, i - 1), F.slice(words, i + 1, F.size(words))))
+
+    return F.transform(F.sequence(F.lit(1), F.size(words)), without)
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -72,15 +77,14 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
     wanted = distinct.join(halves.join(shared, "half").select("line").distinct(), "line", "left_semi")
     by_doc = wanted.groupBy(F.col("doc_id").alias("_lines_of")).agg(F.collect_list(F.struct("pos", "place")).alias("_wanted"))
+    # An outer join, like the one that takes lines out, so that both read the same shuffle of the texts.
     texts = (
-        docs.join(by_doc, F.col("doc_id") == F.col("_lines_of"))
-        .select(F.split("text", "\n").alias("_lines"), F.explode("_wanted").alias("_one"))
+        docs.join(by_doc, F.col("doc_id") == F.col("_lines_of"), "left")
+        .select(F.split("text", "\n").alias("_lines"), F.explode_outer("_wanted").alias("_one"))
         .select("_one.place", _words(F.get("_lines", F.col("_one.pos"))).alias("words"))
-        .checkpoint()
-    )
-    variants = texts.select("place", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("out")).select(
-        "place", "out", F.xxhash64(_without(F.col("words"), F.col("out"))).alias("variant")
+        .where("place is not null")
     )
+    variants = texts.select("place", F.posexplode(_variants(F.col("words"))).alias("out", "variant"))
     replaced = variants.groupBy("variant", "out").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1")
     same_variant = variants.join(replaced, ["variant", "out"]).select("place", "other")
     whole = texts.select(F.xxhash64("words").alias("variant"), F.col("place").alias("other"))
@@ -123,7 +127,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         .checkpoint()
     )
     near = _near_repeats(rows, distinct).select("place", F.lit(True).alias("near"))
-    repeated = distinct.select("line", "check", "place", "n").join(near, "place", "left").where("n > 1 or near").drop("n").checkpoint()
+    repeated = distinct.select("line", "check", "place", "n").join(near, "place", "left").where("n > 1 or near").drop("n")
     removed = (
         lines.select("doc_id", "pos", *_line_key(F.col("words")))
         .join(repeated, ["line", "check"])
