@@ -8,7 +8,7 @@ verified on their words, and the earliest line stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,13 +46,24 @@ def _line_key(words: Column) -> list[Column]:
     return [F.xxhash64(words).alias("line"), F.xxhash64(F.lit(1), words).alias("check")]
 
 
-def _variants(words: Column) -> Column:
-    """Hashes of the line with each of its words left out in turn."""
+def _line_hash(words: Column) -> Column:
+    """Exclusive or of the hashes of all words, each taken with its place."""
+    return F.aggregate(F.transform(words, lambda w, i: F.xxhash64(w, i)), F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
 
-    def without(i: Column) -> Column:
-        return F.xxhash64(F.concat(F.slice(words, 1, i - 1), F.slice(words, i + 1, F.size(words))))
 
-    return F.transform(F.sequence(F.lit(1), F.size(words)), without)
+def _variants(lines: DataFrame) -> DataFrame:
+    """`place`, `out` and `variant`: the hash of each line with its word `out` left out.
+
+    Words after the gap move up by one place, so a variant equals the
+    `_line_hash` of the line that it spells.
+    """
+    line = Window.partitionBy("doc_id", "pos")
+    so_far = line.orderBy("out").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words = lines.select("doc_id", "pos", "place", F.posexplode("words").alias("out", "word"))
+    hashed = words.withColumns({"own": F.xxhash64("word", "out"), "moved": F.xxhash64("word", F.col("out") - 1)}).drop("word")
+    before = F.bit_xor("own").over(so_far).bitwiseXOR(F.col("own"))
+    after = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(so_far))
+    return hashed.select("place", "out", before.bitwiseXOR(after).alias("variant"))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -80,21 +91,21 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     # An outer join, like the one that takes lines out, so that both read the same shuffle of the texts.
     texts = (
         docs.join(by_doc, F.col("doc_id") == F.col("_lines_of"), "left")
-        .select(F.split("text", "\n").alias("_lines"), F.explode_outer("_wanted").alias("_one"))
-        .select("_one.place", _words(F.get("_lines", F.col("_one.pos"))).alias("words"))
+        .select("doc_id", F.split("text", "\n").alias("_lines"), F.explode_outer("_wanted").alias("_one"))
+        .select("doc_id", "_one.pos", "_one.place", _words(F.get("_lines", F.col("_one.pos"))).alias("words"))
         .where("place is not null")
     )
-    variants = texts.select("place", F.posexplode(_variants(F.col("words"))).alias("out", "variant"))
+    variants = _variants(texts)
     replaced = variants.groupBy("variant", "out").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1")
     same_variant = variants.join(replaced, ["variant", "out"]).select("place", "other")
-    whole = texts.select(F.xxhash64("words").alias("variant"), F.col("place").alias("other"))
+    whole = texts.select(_line_hash(F.col("words")).alias("variant"), F.col("place").alias("other"))
     one_longer = variants.join(whole, "variant").select("place", "other")
     pairs = same_variant.union(one_longer).select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
     others = texts.select(F.col("place").alias("other"), F.col("words").alias("other_words"))
     return (
         pairs.where("other < place")
         .distinct()
-        .join(texts, "place")
+        .join(texts.select("place", "words"), "place")
         .join(others, "other")
         .where(one_edit_apart(F.col("words"), F.col("other_words")))
         .select("place")
