@@ -17,16 +17,18 @@ def _words(line: Column) -> Column:
 
 
 def _half_keys(words: Column) -> dict[str, Column]:
-    """Hashed first and last halves, counted for the line's own length and for one word less.
+    """Hashes of the first and of the last words of a line, up to half of it.
 
-    A single edit leaves one half untouched, so lines one word apart share a key.
+    A single edit leaves one of the two untouched.  Their length is a multiple
+    of four where it can be, so that lines of like length agree on it; the
+    keys for a line shorter by one word are the same except at the steps.
     """
     keys = {}
     for shorter in (0, 1):
-        length = F.size(words) - shorter
-        half = F.floor(length / 2).cast("int")
-        keys[f"first_{shorter}"] = F.xxhash64(length, F.lit(1), F.slice(words, 1, half))
-        keys[f"last_{shorter}"] = F.xxhash64(length, F.lit(2), F.slice(words, -half, half))
+        half = F.floor((F.size(words) - shorter) / 2).cast("int")
+        length = F.when(half < 4, half).otherwise(half - half % 4)
+        keys[f"first_{shorter}"] = F.xxhash64(F.lit(1), F.slice(words, 1, length))
+        keys[f"last_{shorter}"] = F.xxhash64(F.lit(2), F.slice(words, -length, length))
     return keys
 
 
