@@ -137,7 +137,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         .agg(F.min("place").alias("place"), F.count("*").alias("n"), *(F.first(n).alias(n) for n in _half_keys(F.col("words"))))
         .withColumn("doc_id", F.floor(F.col("place") / per_line).cast("bigint"))
         .withColumn("pos", (F.col("place") - F.col("doc_id").cast("decimal(20,0)") * per_line).cast("int"))
+        .drop("place")
         .checkpoint()
+        .withColumn("place", _place(F.col("doc_id"), F.col("pos")))
     )
     near = _near_repeats(rows, distinct).select("place", F.lit(True).alias("near"))
     repeated = distinct.select("line", "check", "place", "n").join(near, "place", "left").where("n > 1 or near").drop("n")
