@@ -51,10 +51,16 @@ def parse_date_strict(c: str | Column, name: str = "date", fmt: str = DATE_FORMA
     ).otherwise(parsed)
 
 
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_double_strict(c: str | Column, name: str = "value") -> Column:
-    """Parse decimal or exponent text as a double; invalid text fails the job."""
+    """Parse decimal or exponent text as a double; invalid text fails the job.
+
+    Texts that a cast would also take, such as '1d', 'inf' or 'NAN', are invalid.
+    """
     c = _col(c)
-    parsed = c.try_cast("double")
+    parsed = F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid number text in {name}: "), c)),

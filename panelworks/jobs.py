@@ -95,6 +95,26 @@ def silver_life_expectancy(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_life_expectancy(flatten_indicator_feed(spark, root))
 
 
+def _publish_silver(spark: SparkSession, root: str, name: str, out_root: str | None) -> DataFrame:
+    tables, _ = refresh.write_silver(spark, root, out_root or fresh_dir(spark, "silver"), names=(name,))
+    return tables[name]
+
+
+def publish_silver_cases(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and publish silver cases, log rows read, removed and written, and return the table read back."""
+    return _publish_silver(spark, root, "cases", out_root)
+
+
+def publish_silver_vaccination(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and publish silver vaccination, log rows read, removed and written, and return the table read back."""
+    return _publish_silver(spark, root, "vaccination", out_root)
+
+
+def publish_silver_life_expectancy(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and publish silver life expectancy, log its row counts, and return the table read back."""
+    return _publish_silver(spark, root, "life_expectancy", out_root)
+
+
 # Gold ----------------------------------------------------------------------
 
 def cases_yearly(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +135,11 @@ def gold_country_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_gold_country_year(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the gold table as a new published version, which replaces the old one, and return it read back."""
+    return refresh.write_gold(gold_country_year(spark, root), out_root or fresh_dir(spark, "gold"))
+
+
 def _silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {
         "cases": silver_cases(spark, root),
@@ -152,6 +177,11 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_metrics(s["cases"], s["life_expectancy"], s["vaccination"])
 
 
+def publish_quality_metrics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and publish the quality metrics and their text report; return the metrics read back."""
+    return refresh.write_quality(quality_metrics(spark, root), out_root or fresh_dir(spark, "quality"))
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The quality metrics rendered as report lines (line_no, line): banners, four sections, one line per metric."""
     return quality.report_lines(quality_metrics(spark, root))
@@ -428,7 +458,7 @@ def stage_by_month(spark: SparkSession, reports: DataFrame, folder: str) -> Data
     scanning the whole input once per month, and the staged copy cuts the
     lineage, so a lost executor reruns a batch from it.
     """
-    reports.withColumn(PUBLICATION_MONTH, F.date_format("published_at", "yyyy-MM")).write.partitionBy(
+    reports.withColumn(PUBLICATION_MONTH, F.date_format(F.to_utc_timestamp("published_at", F.current_timezone()), "yyyy-MM")).write.partitionBy(
         PUBLICATION_MONTH
     ).parquet(folder)
     return spark.read.schema(T.StructType([*reports.schema.fields, T.StructField(PUBLICATION_MONTH, T.StringType())])).parquet(folder)

@@ -227,11 +227,11 @@ def report_lines(metrics: DataFrame) -> DataFrame:
     )
     headers = metrics.filter(first_in_section).select(
         (F.col("position") * 2).alias("line_no"),
-        F.concat(F.lit("\n[ "), F.col("section"), F.lit(" ]")).alias("line"),
+        F.concat(F.lit("[ "), F.col("section"), F.lit(" ]")).alias("line"),
     )
     spark = metrics.sparkSession
     banners = spark.createDataFrame(
-        [(0, "=== DATA QUALITY REPORT ==="), (1000, "\n=== END OF REPORT ===")], "line_no int, line string"
+        [(0, "=== DATA QUALITY REPORT ==="), (1000, "=== END OF REPORT ===")], "line_no int, line string"
     )
     return body.unionByName(headers).unionByName(banners)
 

@@ -70,13 +70,16 @@ def audit_rows(table: str, counts: dict[str, int]) -> list[tuple[str, str, int]]
     for step, before, after in AUDIT_STEPS[table]:
         rows = counts[after] if before is None else counts[before] - counts[after]
         out.append((table, step, rows))
+        log.info("%s: %s %d rows", table, step, rows)
         if step == "duplicate_removed" and rows > 0:
             log.warning("%s: %d duplicate rows removed", table, rows)
     return out
 
 
-def write_silver(spark: SparkSession, raw_root: str, out_root: str) -> tuple[dict[str, DataFrame], list[tuple]]:
-    """Run the three silver jobs, each writing one published version.
+def write_silver(
+    spark: SparkSession, raw_root: str, out_root: str, names: tuple[str, ...] = tuple(AUDIT_STEPS)
+) -> tuple[dict[str, DataFrame], list[tuple]]:
+    """Run the named silver jobs, each writing one published version.
 
     Rows are counted by observations on the jobs' own plans while they
     write, so no input is read twice for the audit.  Returns the published
@@ -94,14 +97,30 @@ def write_silver(spark: SparkSession, raw_root: str, out_root: str) -> tuple[dic
     }
     schemas = {"cases": SILVER_CASES, "life_expectancy": SILVER_LIFE_EXPECTANCY, "vaccination": SILVER_VACCINATION}
     tables, audit = {}, []
-    for name, df in plans.items():
-        location = f"{out_root}/silver_{name}"
+    for name in names:
+        df, location = plans[name], f"{out_root}/silver_{name}"
         write_published(df, location)
         tables[name] = read_published(spark, location, schema=schemas[name])
         audit += audit_rows(name, audits[name].counts())
     return tables, audit
 
 
+def write_quality(metrics: DataFrame, out_root: str) -> DataFrame:
+    """Publish the quality metrics and the report rendered from them; returns the published metrics."""
+    spark = metrics.sparkSession
+    write_published(metrics, f"{out_root}/quality_metrics")
+    published = read_published(spark, f"{out_root}/quality_metrics", schema=QUALITY_METRICS)
+    lines = quality.report_lines(published).repartition(1).sortWithinPartitions("line_no").select("line")
+    write_published(lines, f"{out_root}/quality_report", fmt="text")
+    return published
+
+
+def write_gold(table: DataFrame, out_root: str) -> DataFrame:
+    """Publish the gold table and return it read back."""
+    write_published(table, f"{out_root}/gold_country_year")
+    return read_published(table.sparkSession, f"{out_root}/gold_country_year", schema=GOLD)
+
+
 def full_refresh(
     spark: SparkSession,
     raw_root: str,
@@ -121,16 +140,12 @@ def full_refresh(
     for name in ("silver_cases", "silver_life_expectancy", "silver_vaccination"):
         done(name)
     metrics = quality.quality_metrics(tables["cases"], tables["life_expectancy"], tables["vaccination"])
-    write_published(metrics, f"{out_root}/quality_metrics")
+    write_quality(metrics, out_root)
     done("quality_metrics")
-    published_metrics = read_published(spark, f"{out_root}/quality_metrics", schema=QUALITY_METRICS)
-    report = quality.report_lines(published_metrics)
-    write_published(report.repartition(1).sortWithinPartitions("line_no").select("line"), f"{out_root}/quality_report", fmt="text")
     done("quality_report")
-    table = gold.gold_country_year(tables["cases"], tables["life_expectancy"], tables["vaccination"])
-    write_published(table, f"{out_root}/gold_country_year")
+    table = write_gold(gold.gold_country_year(tables["cases"], tables["life_expectancy"], tables["vaccination"]), out_root)
     done("gold_country_year")
-    return read_published(spark, f"{out_root}/gold_country_year", schema=GOLD)
+    return table
 
 
 def read_outputs(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:

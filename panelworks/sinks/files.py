@@ -3,7 +3,7 @@
 CSV options are chosen so that a written folder reads back to the same
 rows: quotes are escaped by doubling, surrounding spaces are kept, an empty
 string is written quoted while null is written as nothing, and timestamps
-keep microseconds.
+keep microseconds and their offset.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -23,10 +24,13 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
 
+# What the CSV reader gives for a quoted empty value, to tell it from null.
+_EMPTY_TEXT = "\u0000empty\u0000"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a CSV folder with one header line per file, replacing `path`."""
@@ -39,19 +43,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     multiLine lets quoted values hold line breaks; FAILFAST turns a line that
     does not fit the schema into an error instead of a silent null.
     """
-    return (
-        spark.read.options(**CSV_OPTIONS)
+    table = (
+        spark.read.options(**CSV_OPTIONS | {"emptyValue": _EMPTY_TEXT})
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
-
-
-def write_text_lines(lines: DataFrame, order_col: str, line_col: str, path: str) -> None:
-    """Write a small, bounded set of text lines as one UTF-8 file in `order_col` order."""
-    lines.repartition(1).sortWithinPartitions(order_col).select(line_col).write.mode("overwrite").text(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return table.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 # Atomic publishing ------------------------------------------------------------
@@ -135,27 +136,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def replace_partitions(df: DataFrame, location: str, partition_cols: list[str], staging: str) -> None:
-    """Replace the partitions of `location` that `df` has rows for, leaving the others.
-
-    `df` is first written whole to `staging` (a new folder), which cuts its
-    lineage: `df` may itself read `location`, which Spark cannot overwrite
-    while reading it.  The staged rows then replace their partitions with a
-    dynamic overwrite, and the staging folder is removed.  Each write is one
-    Spark job with its own commit, so a lost executor only reruns tasks.
-    """
-    spark = df.sparkSession
-    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.parquet(staging).select(*df.columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(location)
-    )
-    remove_own(spark, staging)
-
-
 def replace_whole(df: DataFrame, location: str, staging: str) -> None:
     """Replace the table at `location` with `df`, which may read `location` itself."""
     spark = df.sparkSession

@@ -19,13 +19,23 @@ REASON_MALFORMED_BODY = "malformed_body"
 REASON_MISSING_VALUE = "missing_value"
 
 
+def _body_document(body: Column) -> Column:
+    """The body as a VARIANT; null unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the body is parsed as the
+    first of two array elements: text after its end breaks that array.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,0]"))), "$", "array<variant>")
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
 def _records_array(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.value", "array<variant>")
 
 
 def classify_feed_responses(feed: DataFrame) -> DataFrame:
     """Add `reason` (null for a successful response) and `records` (its value array)."""
-    parsed = feed.withColumn("_doc", F.try_parse_json(F.col("body")))
+    parsed = feed.withColumn("_doc", _body_document(F.col("body")))
     records = _records_array(F.col("_doc"))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(REASON_HTTP_STATUS))
@@ -67,7 +77,7 @@ def flatten_feed_records(feed: DataFrame) -> DataFrame:
     JSON null, is null.  Failed responses produce no rows and never fail the
     job; repeated pages produce repeated rows.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = _body_document(F.col("body"))
     records = F.when(F.col("http_status") == 200, _records_array(doc))
     exploded = feed.select("response_id", F.posexplode(records).alias("item_index", "_element"))
     return exploded.select(

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions import MISSING_TOKENS, missing_to_null, parse_date_strict, parse_double_strict
-from panelworks.schemas import VACCINATION_COUNT_COLUMNS, VACCINATION_REPORTS, VACCINATION_REPORTS_TEXT
+from panelworks.schemas import (
+    VACCINATION_COUNT_COLUMNS,
+    VACCINATION_REPORTS,
+    VACCINATION_REPORTS_TEXT,
+    VACCINATION_SOURCE_COLUMNS,
+)
 from panelworks.sources.tables import read_table_optional
 
 
@@ -17,6 +22,7 @@ def normalize_vaccination_text(text: DataFrame) -> DataFrame:
     become null.  The nine count and rate columns become doubles (decimal or
     exponent text) and date becomes a date; invalid number or date text fails
     the job.  Other texts keep their exact characters.  One row per line.
+    A source without the publisher columns, which no later step needs, gets them as null.
     """
     cols = []
     for field in VACCINATION_REPORTS.fields:
@@ -24,6 +30,9 @@ def normalize_vaccination_text(text: DataFrame) -> DataFrame:
         if name == "line_id":
             cols.append(F.col(name).cast("bigint").alias(name))
             continue
+        if name in VACCINATION_SOURCE_COLUMNS and name not in text.columns:
+            cols.append(F.lit(None).cast("string").alias(name))
+            continue
         c = missing_to_null(F.col(name).cast("string"))
         if name == "date":
             c = parse_date_strict(c, "date")
