@@ -136,9 +136,44 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def replace_whole(df: DataFrame, location: str, staging: str) -> None:
-    """Replace the table at `location` with `df`, which may read `location` itself."""
-    spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(location)
-    remove_own(spark, staging)
+# Overwriting deletes the old files before it moves the new ones in.  So that a
+# stop in between loses nothing, the new rows are first written whole to
+# `<location>_pending/versions/<id>`; a marker under `<location>_pending/published`
+# says that they have arrived in the table.
+
+
+def _move_in(spark: SparkSession, location: str, version: str, schema: T.StructType, partition_cols: list[str]) -> None:
+    rows = spark.read.schema(schema).parquet(version_path(f"{location}_pending", version))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if partition_cols else "static")
+    writer.partitionBy(*partition_cols).parquet(location)
+    publish(spark, f"{location}_pending", version)
+
+
+def replace_rows(df: DataFrame, location: str, partition_cols: list[str] | None = None) -> None:
+    """Replace the partitions that `df` has rows for, or without `partition_cols` the whole table.
+
+    `df` may read `location` itself.  After a stop, `finish_replacement`
+    completes what was begun.
+    """
+    spark, version, columns = df.sparkSession, new_version_id(), partition_cols or []
+    staged = version_path(f"{location}_pending", version)
+    # Rebalancing gathers a partition's rows in few files and still splits a large one.
+    rows = df.hint("rebalance", *map(F.col, columns)) if columns else df
+    rows.write.mode("errorifexists").partitionBy(*columns).parquet(staged)
+    _move_in(spark, location, version, df.schema, columns)
+    remove_own(spark, staged)
+
+
+def finish_replacement(spark: SparkSession, location: str, schema: T.StructType, partition_cols: list[str] | None = None) -> None:
+    """Move in the rows that a stopped `replace_rows` had written whole but not yet moved.
+
+    Call it before reading a table that is to be merged.  The staged folder
+    of the stopped run stays.
+    """
+    fs, versions, _ = _fs(spark, f"{location}_pending/versions")
+    if not fs.exists(versions):
+        return
+    for version in sorted(s.getPath().getName() for s in fs.listStatus(versions)):
+        written = path_exists(spark, f"{version_path(f'{location}_pending', version)}/_SUCCESS")
+        if written and not path_exists(spark, f"{location}_pending/published/{version}"):
+            _move_in(spark, location, version, schema, partition_cols or [])

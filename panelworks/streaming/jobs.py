@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelworks.plans import gold, incremental, quality
 from panelworks.schemas import CASE_REPORTS_RAW, INDICATOR_FEED, VACCINATION_REPORTS_TEXT
 from panelworks.session import fresh_dir
-from panelworks.sinks.files import path_exists, remove_own, replace_whole
+from panelworks.sinks.files import path_exists, remove_own, replace_rows
 from panelworks.sources import feed_failures, flatten_feed_records, normalize_case_reports, normalize_vaccination_text
 
 log = logging.getLogger(__name__)
@@ -116,8 +116,8 @@ def _read_silver(spark: SparkSession, tables: StreamTables, source: str) -> Data
 def _store_section(spark: SparkSession, tables: StreamTables, source: str) -> None:
     """Profile one source's silver table: store its metric rows and its set of areas."""
     silver_table = _read_silver(spark, tables, source)
-    replace_whole(quality.section_metrics(source, silver_table), tables.metric_section(source), fresh_dir(spark, "section"))
-    replace_whole(quality.area_set(silver_table), tables.area_set(source), fresh_dir(spark, "areas"))
+    replace_rows(quality.section_metrics(source, silver_table), tables.metric_section(source))
+    replace_rows(quality.area_set(silver_table), tables.area_set(source))
 
 
 def refresh_quality_metrics(spark: SparkSession, tables: StreamTables, changed: str) -> None:
@@ -137,7 +137,7 @@ def refresh_quality_metrics(spark: SparkSession, tables: StreamTables, changed:
     metrics = sections[0]
     for part in [*sections[1:], coverage]:
         metrics = metrics.unionByName(part)
-    replace_whole(metrics, tables.quality_metrics, fresh_dir(spark, "metrics"))
+    replace_rows(metrics, tables.quality_metrics)
 
 
 def run_cases_stream(

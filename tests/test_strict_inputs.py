@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from panelworks import jobs
 from panelworks.functions import parse_double_strict
-from panelworks.plans.incremental import upsert_case_batch
+from panelworks.plans.incremental import read_silver_cases, upsert_case_batch
 from panelworks.plans.refresh import read_published
+from panelworks.plans.silver import silver_cases
+from panelworks.sinks import files
 from panelworks.sinks.files import read_csv, write_csv
 from panelworks.sources.indicator import feed_failures
 
@@ -57,6 +59,28 @@ def test_replayed_case_batch_reports_its_pairs_again(spark, data_root, scratch):
     assert sorted(first.collect()) == sorted(again.collect())
 
 
+def test_stop_while_partitions_are_replaced_loses_no_row(spark, data_root, scratch, monkeypatch):
+    reports = jobs.read_case_reports(spark, os.path.join(data_root, "odd"))
+    table, move_in = f"{scratch}/silver", files._move_in
+    upsert_case_batch(spark, table, reports.where("record_id % 2 = 0"))
+    late = reports.where("record_id % 2 = 1")
+
+    def stop_after_deleting(spark, location, version, *rest):
+        staged = files.version_path(f"{location}_pending", version)
+        for year in (name for name in os.listdir(staged) if name.startswith("year=")):
+            for month in os.listdir(f"{staged}/{year}"):
+                files.remove_own(spark, f"{location}/{year}/{month}")
+        raise InterruptedError
+
+    monkeypatch.setattr(files, "_move_in", stop_after_deleting)
+    with pytest.raises(InterruptedError):
+        upsert_case_batch(spark, table, late)
+    monkeypatch.setattr(files, "_move_in", move_in)
+    upsert_case_batch(spark, table, late)
+    found = [sorted(r.record_id for r in t.select("record_id").collect()) for t in (read_silver_cases(spark, table), silver_cases(reports))]
+    assert found[0] == found[1] != []
+
+
 def test_published_tables_are_written(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.001")
     returned = jobs.publish_silver_cases(spark, root, scratch)
