@@ -25,7 +25,7 @@ from panelworks.operators import (
     with_position,
 )
 from panelworks import sources
-from panelworks.plans import extract, gold, incremental, overview, quality, refresh, silver
+from panelworks.plans import analysis, extract, gold, incremental, overview, quality, refresh, silver
 from panelworks.schemas import (
     GOLD,
     GOLD_KEY,
@@ -35,7 +35,7 @@ from panelworks.schemas import (
     VACCINATION_SOURCE_COLUMNS,
 )
 from panelworks.session import fresh_dir, work_dir
-from panelworks.sinks.files import read_csv, remove_own, write_csv
+from panelworks.sinks.files import CSV_OPTIONS, read_csv, remove_own, write_csv, write_published
 from panelworks.sources import (
     feed_failures,
     flatten_feed_records,
@@ -148,6 +148,15 @@ def _silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def _area_rows(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Rows with the areas of each silver table; not deduplicated, since that never removes an area."""
+    return {
+        "cases": silver.real_area_reports(read_case_reports(spark, root)),
+        "life_expectancy": indicator_rename_select(spark, root).dropna(subset=["iso_code", "year"]),
+        "vaccination": silver.real_area_reports(read_vaccination_csv(spark, root)),
+    }
+
+
 def first_population_per_year(spark: SparkSession, root: str) -> DataFrame:
     return gold.first_population_per_year(silver_cases(spark, root))
 
@@ -174,7 +183,7 @@ def sort_gold_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     s = _silver(spark, root)
-    return quality.quality_metrics(s["cases"], s["life_expectancy"], s["vaccination"])
+    return quality.quality_metrics(s["cases"], s["life_expectancy"], s["vaccination"], _area_rows(spark, root))
 
 
 def publish_quality_metrics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -192,15 +201,15 @@ def row_counts_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_areas_per_source(spark: SparkSession, root: str) -> DataFrame:
-    return overview.distinct_areas_per_source(_silver(spark, root))
+    return overview.distinct_areas_per_source(_area_rows(spark, root))
 
 
 def distinct_area_counts(spark: SparkSession, root: str) -> DataFrame:
-    return overview.distinct_area_counts(_silver(spark, root))
+    return overview.distinct_area_counts(_area_rows(spark, root))
 
 
 def approx_distinct_areas(spark: SparkSession, root: str) -> DataFrame:
-    return overview.approx_distinct_areas(_silver(spark, root))
+    return overview.approx_distinct_areas(_area_rows(spark, root))
 
 
 def date_ranges_per_source(spark: SparkSession, root: str) -> DataFrame:
@@ -208,15 +217,15 @@ def date_ranges_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_area_keys(spark: SparkSession, root: str) -> DataFrame:
-    return overview.shared_area_keys(_silver(spark, root))
+    return overview.shared_area_keys(_area_rows(spark, root))
 
 
 def missing_area_keys(spark: SparkSession, root: str) -> DataFrame:
-    return overview.missing_area_keys(_silver(spark, root))
+    return overview.missing_area_keys(_area_rows(spark, root))
 
 
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return overview.source_coverage(_silver(spark, root))
+    return overview.source_coverage(_area_rows(spark, root))
 
 
 def mean_max_vaccine_types(spark: SparkSession, root: str) -> DataFrame:
@@ -256,6 +265,63 @@ def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Analyses ------------------------------------------------------------------------
+
+def _gold_per_area(spark: SparkSession, root: str) -> DataFrame:
+    return gold.gold_country_year(
+        analysis.one_place(silver_cases(spark, root)), silver_life_expectancy(spark, root), silver_vaccination(spark, root)
+    )
+
+
+def daily_country_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cases and deaths per area, smoothed, beside its vaccination state as of that day."""
+    return analysis.daily_country_panel(silver_cases(spark, root), silver_vaccination(spark, root))
+
+
+def region_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly totals and rates per continent and for the world."""
+    return analysis.region_year_summary(
+        silver_cases(spark, root), silver_life_expectancy(spark, root), silver_vaccination(spark, root)
+    )
+
+
+def health_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly correlations of the health measures across areas."""
+    return analysis.health_correlations(_gold_per_area(spark, root))
+
+
+def death_rate_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each measure goes with the yearly death rate, the others held fixed."""
+    return analysis.death_rate_drivers(_gold_per_area(spark, root))
+
+
+def life_expectancy_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Life expectancy since 2020 against each area's earlier baseline."""
+    return analysis.life_expectancy_shift(silver_life_expectancy(spark, root), silver_cases(spark, root))
+
+
+def report_revisions_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """What keeping the first report of a day costs against its latest revision."""
+    return analysis.report_revisions_yearly(read_case_reports(spark, root))
+
+
+def quality_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The rows and areas behind the non-zero quality metrics."""
+    return analysis.quality_findings(
+        silver_cases(spark, root), silver_life_expectancy(spark, root), silver_vaccination(spark, root)
+    )
+
+
+def area_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One name, continent and population per area code, with its other spellings."""
+    return analysis.area_directory(silver_cases(spark, root), silver_vaccination(spark, root))
+
+
+def vaccine_rollout_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Areas using each vaccine product per month, and those that newly took it up."""
+    return analysis.vaccine_rollout_monthly(silver_vaccination(spark, root))
+
+
 # Row-level steps ---------------------------------------------------------------
 
 def parse_report_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -427,6 +493,14 @@ def export_gold_csv(spark: SparkSession, root: str, out: str | None = None) -> D
     return with_position(read_csv(spark, out, GOLD), list(GOLD_KEY))
 
 
+def export_gold_csv_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish gold as CSV with one subfolder per year, in place of the earlier export; return it read back."""
+    out = _out(spark, out, "gold-csv-by-year")
+    rows = gold_country_year(spark, root).hint("rebalance", F.col("year"))
+    path = write_published(rows, out, "csv", ["year"], **CSV_OPTIONS)
+    return read_csv(spark, path, GOLD).select(*GOLD.fieldNames())
+
+
 def export_silver_cases_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write silver cases as a CSV folder; return it read back with the silver types."""
     out = _out(spark, out, "silver-cases-csv")

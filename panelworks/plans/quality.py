@@ -189,12 +189,21 @@ def coverage_metrics(area_sets: Mapping[str, DataFrame]) -> DataFrame:
     return _metric_rows(coverage_counts(key_membership({name: area_sets[name] for name in SOURCES})), "coverage")
 
 
-def quality_metrics(silver_cases: DataFrame, silver_life_expectancy: DataFrame, silver_vaccination: DataFrame) -> DataFrame:
+def quality_metrics(
+    silver_cases: DataFrame,
+    silver_life_expectancy: DataFrame,
+    silver_vaccination: DataFrame,
+    area_rows: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """The 28 metric rows (position, section, metric, value_num, value_text).
 
     Dates go to value_text as YYYY-MM-DD; every other value to value_num.
+    `area_rows` may give cheaper tables with the same areas per source, for
+    the coverage section.
     """
-    silver = {"cases": silver_cases, "life_expectancy": silver_life_expectancy, "vaccination": silver_vaccination}
+    silver = area_rows or {
+        "cases": silver_cases, "life_expectancy": silver_life_expectancy, "vaccination": silver_vaccination
+    }
     parts = [
         _metric_rows(cases_profile(silver_cases), "cases"),
         _metric_rows(life_expectancy_profile(silver_life_expectancy), "life_expectancy"),

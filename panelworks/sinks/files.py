@@ -104,12 +104,12 @@ def current_path(spark: SparkSession, location: str) -> str:
     return version_path(location, version)
 
 
-def write_published(df: DataFrame, location: str, fmt: str = "parquet", **options) -> str:
+def write_published(df: DataFrame, location: str, fmt: str = "parquet", partition_cols: list[str] | None = None, **options) -> str:
     """Write `df` as a new version of `location` and publish it; returns its path."""
     spark = df.sparkSession
     version = new_version_id()
     path = version_path(location, version)
-    df.write.mode("errorifexists").options(**options).format(fmt).save(path)
+    df.write.mode("errorifexists").options(**options).format(fmt).partitionBy(*partition_cols or []).save(path)
     publish(spark, location, version)
     return path
 

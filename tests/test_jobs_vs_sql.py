@@ -7,7 +7,7 @@ import os
 import pytest
 
 from panelworks import jobs
-from panelworks.plans import gold, overview, quality, silver
+from panelworks.plans import analysis, gold, overview, quality, silver
 from panelworks.sources import cases, indicator, vaccination
 from tests.reference import assert_matches_sql
 
@@ -57,6 +57,15 @@ CASES = {
     "zero_case_areas": (jobs.zero_case_areas, overview.ZERO_CASE_AREAS_SQL),
     "null_counts_per_column": (jobs.null_counts_per_column, ROW["null_counts_per_column"]),
     "duplicate_key_counts": (jobs.duplicate_key_counts, ROW["duplicate_key_counts"]),
+    "daily_country_panel": (jobs.daily_country_panel, analysis.DAILY_COUNTRY_PANEL_SQL),
+    "region_year_summary": (jobs.region_year_summary, analysis.REGION_YEAR_SUMMARY_SQL),
+    "health_correlations": (jobs.health_correlations, analysis.HEALTH_CORRELATIONS_SQL),
+    "life_expectancy_shift": (jobs.life_expectancy_shift, analysis.LIFE_EXPECTANCY_SHIFT_SQL),
+    "report_revisions_yearly": (jobs.report_revisions_yearly, analysis.REPORT_REVISIONS_YEARLY_SQL),
+    "quality_findings": (jobs.quality_findings, analysis.QUALITY_FINDINGS_SQL),
+    "area_directory": (jobs.area_directory, analysis.AREA_DIRECTORY_SQL),
+    "vaccine_rollout_monthly": (jobs.vaccine_rollout_monthly, analysis.VACCINE_ROLLOUT_MONTHLY_SQL),
+    "export_gold_csv_by_year": (jobs.export_gold_csv_by_year, gold.GOLD_COUNTRY_YEAR_SQL),
 }
 
 
