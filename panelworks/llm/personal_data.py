@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.llm.sampling import hash_sample
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "doc_id bigint, spans array<struct<kind:string, start:bigint, end:bigint, pattern:boolean>>"
 
@@ -203,9 +205,8 @@ def inferred_spans(found: Mentions, known: Sequence[Span], model: MentionModel,
 
 def training_texts(docs: DataFrame, max_texts: int = 2000, max_chars: int = 20_000) -> list[str]:
     """At most `max_texts` texts with a digit or `@`, of up to `max_chars` characters, chosen by a hash."""
-    usable = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= max_chars))
-    chosen = usable.select("text", F.xxhash64("text").alias("_order")).orderBy("_order", "text").limit(max_texts)
-    return [r.text for r in chosen.select("text").collect()]
+    usable = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= max_chars)).select("doc_id", "text")
+    return sorted(r.text for r in hash_sample(usable, max_texts, F.lit("all")).collect())
 
 
 def personal_data(docs: DataFrame, model: MentionModel, sure: float = 0.9) -> DataFrame:

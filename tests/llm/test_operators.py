@@ -18,6 +18,7 @@ from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
 from panelworks.llm.mixing import mixing_order, period_schedule, whole_shares
 from panelworks.llm.personal_data import fit_mention_model, inferred_spans, mentions, pattern_spans, personal_data
+from panelworks.llm.sampling import hash_sample
 from panelworks.llm.simhash import fingerprint, near_duplicates
 from panelworks.llm.substrings import remove_repeated_passages
 from panelworks.llm.urls import ALLOW, BLOCK, Rule, judge_urls
@@ -193,6 +194,19 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert detect_languages(frame(spark, ["the"]), fit_language_model([])).first().lang_pred == "und"
 
 
+def test_hash_sample_is_the_smallest_hashes_of_each_group(spark):
+    rows = [(i, "big" if i % 50 else ("small" if i % 100 else None), "x") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    hashes = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+    found = hash_sample(docs, 60, F.col("lang")).collect()
+    for lang, kept in (("big", 60), ("small", 50)):
+        smallest = sorted((i for i, name, _ in rows if name == lang), key=hashes.get)[:kept]
+        assert sorted(r.doc_id for r in found if r.lang == lang) == sorted(smallest)
+    assert len(found) == 110 and hash_sample(docs.limit(0), 5, F.col("lang")).count() == 0
+    with pytest.raises(ValueError, match="max_groups"):
+        hash_sample(docs, 5, F.col("lang"), max_groups=1)
+
+
 def test_url_rules(spark):
     rules = [Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "com", "/de/")]
     urls = ["https://A.Example.ORG/es/1?x", "http://example.org/fr", "http://x.com/de/", "http://x.net/de/", "nothing", None, "http://org", "http://notexample.org/es/"]
