@@ -18,9 +18,11 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.llm.sampling import hash_sample
+
 UNDETERMINED = "und"
 PREDICTIONS = "doc_id bigint, lang_pred string, score double"
 
@@ -202,13 +204,8 @@ def training_sample(docs: DataFrame, usable: Column, per_language: int = 300, ma
 
     Only texts of up to `max_chars` characters are drawn, which bounds what reaches the driver.
     """
-    chosen = (
-        docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars))
-        .select("lang", "text", F.xxhash64("doc_id").alias("_order"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text")))
-        .where(F.col("_rank") <= per_language)
-    )
-    return sorted((r.lang, r.text) for r in chosen.select("lang", "text").collect())
+    labelled = docs.where(usable & (F.length("text") <= max_chars)).select("doc_id", "lang", "text")
+    return sorted((r.lang, r.text) for r in hash_sample(labelled, per_language, F.col("lang")).collect())
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
