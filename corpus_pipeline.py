@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of the texts that repeat earlier ones; documents left without text go."""
     changed = F.col("n_removed") > 0
-    kept = dedup_lines(docs).where(~changed | (F.trim("text") != ""))
+    kept = dedup_lines(docs).where(~changed | F.col("text").rlike(r"(?U)\S"))
     length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

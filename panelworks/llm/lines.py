@@ -1,9 +1,10 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or up to one word.
 
-Near repeats are found by their deletion neighbourhoods: a line is indexed
-under itself and under every variant with one word left out, all as hashed
-keys.  Two lines one word apart share such a key; the edit distance is then
-verified on their words, and the earliest line stays.
+Exact repeats share a 128-bit key.  Near repeats are found by their deletion
+neighbourhoods: a line is indexed under itself and under every variant with
+one word left out, all as hashed keys.  Two lines one word apart share such a
+key; the edit distance is then verified on their words, and the earliest line
+stays.
 """
 
 from __future__ import annotations
@@ -37,10 +38,10 @@ def _place(doc_id: Column, pos: Column) -> Column:
     return (doc_id.cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + pos).cast("decimal(38,0)")
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """`doc_id`, `pos` and `words` of every line that is long enough."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `pos` and `words` of every line that is not blank."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "_line"))
-    return lines.select("doc_id", "pos", _words(F.col("_line")).alias("words")).where(F.size("words") >= min_words)
+    return lines.where(F.col("_line").rlike(r"(?U)\S")).select("doc_id", "pos", _words(F.col("_line")).alias("words"))
 
 
 def _line_key(words: Column) -> list[Column]:
@@ -86,7 +87,7 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """`place` of the first occurrence of each line that has an earlier line one word apart."""
-    halves = distinct.select("line", F.explode(F.array_distinct(F.array("first_0", "last_0", "first_1", "last_1"))).alias("half"))
+    halves = distinct.where("first_0 is not null").select("line", F.explode(F.array_distinct(F.array("first_0", "last_0", "first_1", "last_1"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
     wanted = distinct.join(halves.join(shared, "half").select("line").distinct(), "line", "left_semi")
     by_doc = wanted.groupBy(F.col("doc_id").alias("_lines_of")).agg(F.collect_list(F.struct("pos", "place")).alias("_wanted"))
@@ -120,8 +121,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     A line goes if an earlier one (by `doc_id`, then place) has the same words
     or is one word apart, also when that one goes too.  Words are separated
-    by single spaces.  Lines of fewer than `min_words` words always stay: with
-    five words, one edit leaves a similarity of 0.8.
+    by single spaces.  Lines of fewer than `min_words` words go only if they
+    repeat exactly: with five words, one edit leaves a similarity of 0.8.
+    Blank lines always stay.
 
     A null text stays null with 0 lines; a text whose lines all go becomes
     empty.  Rows without `doc_id` have no place in the order and stay as they
@@ -129,12 +131,14 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     Other columns pass through; any named `n_lines` or `n_removed` are replaced.
     """
     rows = docs.select("doc_id", "text")
-    lines = _lines(rows, min_words)
-    keyed = lines.select(*_line_key(F.col("words")), _place(F.col("doc_id"), F.col("pos")).alias("place"), *(k.alias(n) for n, k in _half_keys(F.col("words")).items()))
+    lines = _lines(rows)
+    halves = {n: F.when(F.size("words") >= min_words, k).alias(n) for n, k in _half_keys(F.col("words")).items()}
+    keyed = lines.select(*_line_key(F.col("words")), _place(F.col("doc_id"), F.col("pos")).alias("place"), *halves.values())
     per_line = F.lit(1 << 31).cast("decimal(10,0)")
     distinct = (
         keyed.groupBy("line", "check")
-        .agg(F.min("place").alias("place"), F.count("*").alias("n"), *(F.first(n).alias(n) for n in _half_keys(F.col("words"))))
+        .agg(F.min("place").alias("place"), F.count("*").alias("n"), *(F.first(n).alias(n) for n in halves))
+        .where("n > 1 or first_0 is not null")
         .withColumn("doc_id", F.floor(F.col("place") / per_line).cast("bigint"))
         .withColumn("pos", (F.col("place") - F.col("doc_id").cast("decimal(20,0)") * per_line).cast("int"))
         .drop("place")

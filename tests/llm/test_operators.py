@@ -74,10 +74,10 @@ def test_line_dedup_matches_brute_force(spark, odd_texts):
         kept = []
         for line in (text or "").split("\n"):
             words = line.strip(" ").split(" ")
-            if len(words) < 5 or not any(one_apart(words, s) for s in seen):
+            near = len(words) >= 5 and any(len(s) >= 5 and one_apart(words, s) for s in seen)
+            if not line.strip() or not (near or words in seen):
                 kept.append(line)
-            if len(words) >= 5:
-                seen.append(words)
+            seen.append(words)
         want[i] = None if text is None else "\n".join(kept)
     found = dedup_lines(frame(spark, odd_texts)).collect()
     assert {r.doc_id: r.text for r in found} == want
@@ -85,6 +85,14 @@ def test_line_dedup_matches_brute_force(spark, odd_texts):
     assert found[0].line == "c" and found[0].place == "d"
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    # Lines made up for the test.
+    lines = ["All rights reserved.", "", "\t", "版权所有不得转载", "a\tb\tc\td\te\tf"]
+    found = dedup_lines(frame(spark, ["\n".join(lines), "\n".join([*lines, "All rights waived."])])).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["\n".join(lines), "\n\t\nAll rights waived."]
+    assert [r.n_removed for r in found] == [0, 3]
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
