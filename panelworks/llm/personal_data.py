@@ -2,9 +2,9 @@
 
 Patterns find the well-formed ones.  A skip-chain conditional random field
 adds those that only the document gives away: tokens with digits or an `@`
-form a chain, and tokens that repeat each other, however far apart, share a
-potential.  Loopy message passing carries a label from one mention to the
-next, so a mention that no pattern fits takes the label of its twins.
+form a chain, and all repeats of a token, however far apart, are linked to one
+shared node.  Loopy message passing carries a label over that node to every
+mention, so one that no pattern fits takes the label of its twins.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,17 +68,17 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Mentions:
-    """The tokens of one text that hold a digit or an `@`: spans, features and edges."""
+    """The tokens of one text that hold a digit or an `@`: spans, features, neighbours and repeats."""
 
     spans: list[tuple[int, int]]
     features: list[tuple[str, ...]]
     chain: list[tuple[int, int]]
-    skips: list[tuple[int, int]]
+    repeats: list[list[int]]
 
 
 def mentions(text: str) -> Mentions:
     found = Mentions([], [], [], [])
-    seen: dict[str, int] = {}
+    seen: dict[str, list[int]] = {}
     before, previous = "", -2
     for i, m in enumerate(_TOKEN.finditer(text)):
         token = m[0]
@@ -93,22 +94,22 @@ def mentions(text: str) -> Mentions:
                 found.chain.append((here - 1, here))
             name = core.lower() if "@" in core or len(digits) < 7 else digits
             if len(name) >= 7:
-                if name in seen:
-                    found.skips.append((seen[name], here))
-                seen[name] = here
+                seen.setdefault(name, []).append(here)
             previous = i
         before = token
+    found.repeats += [same for same in seen.values() if len(same) > 1]
     return found
 
 
 @dataclass
 class MentionModel:
-    """Log potentials of the random field: features, neighbours and repeated tokens."""
+    """Log potentials of the random field: features, neighbours, repeated tokens and their shared nodes."""
 
     number: dict[str, int]
     nodes: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    shared: np.ndarray
 
 
 def _labels(spans: Sequence[tuple[int, int]], known: Sequence[Span]) -> list[int]:
@@ -116,11 +117,15 @@ def _labels(spans: Sequence[tuple[int, int]], known: Sequence[Span]) -> list[int
     return [next((1 + KINDS.index(k) for k, a, b in known if a < end and start < b), 0) for start, end in spans]
 
 
-def _association(pairs: np.ndarray, size: int) -> np.ndarray:
-    """How much more often labels meet on an edge than by chance, as log ratio."""
+def _joint(pairs: np.ndarray, size: int) -> np.ndarray:
+    """How often each two labels meet on an edge, as a share of all edges."""
     joint = np.full((size, size), 0.1)
     np.add.at(joint, (pairs[:, 0], pairs[:, 1]), 1.0)
-    joint /= joint.sum()
+    return joint / joint.sum()
+
+
+def _association(joint: np.ndarray) -> np.ndarray:
+    """How much more often labels meet on an edge than by chance, as log ratio."""
     return np.log(joint) - np.log(joint.sum(axis=1, keepdims=True)) - np.log(joint.sum(axis=0, keepdims=True))
 
 
@@ -135,7 +140,7 @@ def fit_mention_model(texts: Sequence[str], rounds: int = 100) -> MentionModel:
         rows += [[number.setdefault(f, len(number)) for f in features] for features in found.features]
         labels += known
         chain += [(known[a], known[b]) for a, b in found.chain]
-        skip += [(known[a], known[b]) for a, b in found.skips]
+        skip += [(known[a], known[b]) for same in found.repeats for a, b in pairwise(same)]
     nodes = np.zeros((len(number), size))
     if rows:
         ids, truth = np.array(rows), np.eye(size)[labels]
@@ -149,11 +154,16 @@ def fit_mention_model(texts: Sequence[str], rounds: int = 100) -> MentionModel:
             squares += gradient**2
             nodes += 0.3 * gradient / np.sqrt(squares)
     same = [(i, i) for i in range(size)]
-    return MentionModel(number, nodes, *(_association(np.array(pairs + same), size) for pairs in (chain, skip)))
+    neighbours, repeats = (_joint(np.array(pairs + same), size) for pairs in (chain, skip))
+    return MentionModel(number, nodes, _association(neighbours), _association(repeats), np.log(repeats.sum(axis=1)))
 
 
-def loopy_posteriors(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """Label posteriors after loopy message passing; `potentials` has one log table an edge."""
+def loopy_posteriors(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
+    """Label posteriors after loopy message passing; `potentials` has one log table an edge.
+
+    Messages are passed until none changes by more than `tolerance`.  The
+    steps shrink slowly, so that messages that would swing for ever settle too.
+    """
     n = len(edges)
     source, target = np.concatenate([edges[:, 0], edges[:, 1]]), np.concatenate([edges[:, 1], edges[:, 0]])
     tables = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
@@ -165,31 +175,44 @@ def loopy_posteriors(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarra
         np.add.at(total, target, messages)
         return total
 
-    for _ in range(rounds if n else 0):
+    step, change = 0.5, np.inf
+    while change > tolerance:
         sent = (beliefs()[source] - messages[back])[:, :, None] + tables
         top = sent.max(axis=1, keepdims=True)
         fresh = np.log(np.exp(sent - top).sum(axis=1)) + top[:, 0]
-        messages = 0.5 * messages + 0.5 * (fresh - fresh.max(axis=1, keepdims=True))
+        moved = step * (fresh - fresh.max(axis=1, keepdims=True) - messages)
+        messages += moved
+        step, change = 0.995 * step, np.abs(moved).max(initial=0.0)
     total = beliefs()
     total = np.exp(total - total.max(axis=1, keepdims=True))
     return total / total.sum(axis=1, keepdims=True)
 
 
 def inferred_spans(found: Mentions, known: Sequence[Span], model: MentionModel, sure: float) -> list[Span]:
-    """Spans that the random field adds to the known ones, without touching those."""
+    """Spans that the random field adds to the known ones, without touching those.
+
+    The shared node of a token that is known somewhere has only the kinds known
+    for it, so that many repeats without evidence do not outvote the known one.
+    """
     if not found.spans:
         return []
     ids = [[model.number.get(f, 0) for f in features] for features in found.features]
-    edges = np.array(found.chain + found.skips, np.int64).reshape(-1, 2)
+    n = len(found.spans)
+    links = [(n + k, i) for k, same in enumerate(found.repeats) for i in same]
+    edges = np.array(found.chain + links, np.int64).reshape(-1, 2)
     size = model.nodes.shape[1]
     potentials = np.concatenate(
-        [np.broadcast_to(table, (len(e), size, size)) for table, e in ((model.chain, found.chain), (model.skip, found.skips))]
+        [np.broadcast_to(table, (len(e), size, size)) for table, e in ((model.chain, found.chain), (model.skip, links))]
     )
     nodes = model.nodes[ids].sum(axis=1)
     taken = np.array(_labels(found.spans, known))
     nodes[taken > 0] = -20.0
     nodes[taken > 0, taken[taken > 0]] = 0.0
-    posterior = loopy_posteriors(nodes, edges, potentials)
+    shared = np.tile(model.shared, (len(found.repeats), 1))
+    for node, same in zip(shared, found.repeats):
+        if kinds := set(taken[same]) - {0}:
+            node[[k for k in range(size) if k not in kinds]] = -1e9
+    posterior = loopy_posteriors(np.concatenate([nodes, shared]), edges, potentials)[:n]
     best = posterior.argmax(axis=1)
     fresh = (taken == 0) & (best > 0) & (posterior.max(axis=1) >= sure)
     joined = {b: a for a, b in found.chain}

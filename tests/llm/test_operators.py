@@ -191,6 +191,13 @@ def test_repeated_mentions_share_their_label():
     assert [k for k, *_ in inferred_spans(mentions(twin), pattern_spans(twin)[:1], model, 0.5)] == ["card"]
 
 
+def test_a_label_reaches_every_repeat():
+    # Card numbers made up for the test.
+    model = fit_mention_model(["card 4111111111111111 now " * 3] * 20 + ["order 4222222222222 sent " * 3] * 20)
+    text = "card 4111111111111111 and later " + "some 4111/1111/1111/1111 words " * 40
+    assert [k for k, *_ in inferred_spans(mentions(text), pattern_spans(text), model, 0.9)] == ["card"] * 40
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
