@@ -3,47 +3,55 @@
 Each source is cut into blocks of equal text length.  Under Pfair scheduling
 block k of a source with weight w may start at floor((k-1)/w) and must be
 placed by ceil(k/w); taking the released block with the earliest deadline at
-every slot keeps each source less than one block from its share.  Weights
-are whole shares of a period, so the schedule of one period serves all.
+every slot keeps each source less than one block from its share.  Weights are
+exact and the schedule covers the whole run, so no rounding adds up.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def whole_shares(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """Shares of `period` slots in proportion to `weights`, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s is not None, s or ""))
-    for s in order[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+def whole_weights(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of `weights`."""
+    exact = [Fraction(w) for w in weights]
+    if min(exact, default=0) < 0:
+        raise ValueError("negative target weight")
+    common = math.lcm(*(w.denominator for w in exact))
+    return [int(w * common) for w in exact]
 
 
-def period_schedule(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block, slot) for one period: earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    names = sorted(shares, key=lambda s: (s is not None, s or ""))
-    waiting = [(0, i, 0) for i in range(len(names))]
+def block_slots(weights: Sequence[int], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, block, slot) of all blocks: earliest deadline first among released blocks.
+
+    Sources are numbered as in `weights`; those of weight 0 follow after all others.
+    """
+    total, slot = sum(weights), 0
+    waiting = [(0, i, 0) for i, w in enumerate(weights) if w and blocks[i]]
     ready: list[tuple[int, int, int]] = []
-    placed = []
-    for slot in range(period):
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, i, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // shares[names[i]]), i, block))
+            heapq.heappush(ready, (-(-(block + 1) * total // weights[i]), i, block))
         _, i, block = heapq.heappop(ready)
-        placed.append((names[i], block, slot))
-        if block + 1 < shares[names[i]]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[names[i]], i, block + 1))
-    return placed
+        yield i, block, slot
+        slot += 1
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * total // weights[i], i, block + 1))
+    for i, w in enumerate(weights):
+        for block in range(0 if w else blocks[i]):
+            yield i, block, slot
+            slot += 1
 
 
 def _running_start(size: Column, within: list[str], order: list[str]) -> Column:
@@ -55,7 +63,6 @@ def mixing_order(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 1 << 16,
-    period: int = 1000,
     max_sources: int = 10_000,
 ) -> DataFrame:
     """`doc_id`, `source`, `n_chars`, `block`, `slot` and `in_target` for every document.
@@ -68,8 +75,8 @@ def mixing_order(
 
     A document belongs to the block in which its text starts, so one longer
     than a block uses up the slots it fills.  A null source is a source of
-    its own, and a null text counts as empty.  The schedule of one period is
-    joined as a table of at most `period` (or ten slots a source) rows.
+    its own, and a null text counts as empty.  The schedule is made on the
+    driver and joined as a table with one row a block.
     """
     rows = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"))
     rows = rows.withColumn("_shuffled", F.xxhash64("doc_id"))
@@ -80,12 +87,12 @@ def mixing_order(
         weights = {r.source: max(r.chars, 1) ** 0.5 for r in sizes}
     if missing := {r.source for r in sizes} - set(weights):
         raise ValueError(f"no target weight for sources {sorted(map(str, missing))[:5]}")
-    empty = docs.sparkSession.createDataFrame([], "source string, _turn int, _slot int, _share int")
-    shares = whole_shares({r.source: weights[r.source] for r in sizes}, max(period, 10 * len(sizes))) if sizes else {}
-    schedule = [(s, block, slot, shares[s]) for s, block, slot in period_schedule(shares)]
-    turns = docs.sparkSession.createDataFrame(schedule, empty.schema) if schedule else empty
-    cycle = sum(shares.values()) or 1
-    horizon = min((-(-(r.chars or 1) // block_chars) * cycle // shares[r.source] for r in sizes), default=0)
+    sizes.sort(key=lambda r: (r.source is not None, r.source or ""))
+    shares = whole_weights([weights[r.source] for r in sizes])
+    slots = np.fromiter(block_slots(shares, [r.chars // block_chars + 1 for r in sizes]), "i8,i8,i8")
+    names = pa.array([r.source for r in sizes], pa.string()).take(pa.array(slots["f0"].copy()))
+    schedule = docs.sparkSession.createDataFrame(pa.table({"_name": names, "_turn": slots["f1"].copy(), "slot": slots["f2"].copy()}))
+    horizon = min((-(-(r.chars or 1) // block_chars) * sum(shares) // w for r, w in zip(sizes, shares) if w), default=0)
 
     # Start offsets within a source: a running sum inside each chunk of a few thousand documents, after those of all chunks before.
     chunks = max([1, *(r.n // 2000 for r in sizes)])
@@ -100,11 +107,5 @@ def mixing_order(
     placed = placed.join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_chunk") == F.col("_of_chunk")))
     placed = placed.withColumn("start", F.col("_offset") + F.col("_inside"))
     placed = placed.withColumn("block", F.floor(F.col("start") / block_chars))
-    by_source = turns.groupBy("source").agg(
-        F.first("_share").alias("_share"), F.transform(F.sort_array(F.collect_list(F.struct("_turn", "_slot"))), lambda t: t["_slot"]).alias("_slots")
-    ).withColumnRenamed("source", "_name")
-    timed = placed.join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_name")))
-    slot = F.floor(F.col("block") / F.col("_share")) * cycle + F.element_at("_slots", (F.col("block") % F.col("_share") + 1).cast("int"))
-    return timed.select("doc_id", "source", "n_chars", "block", "start", slot.alias("slot")).withColumn(
-        "in_target", F.col("slot") < horizon
-    )
+    timed = placed.join(schedule, F.col("source").eqNullSafe(F.col("_name")) & (F.col("block") == F.col("_turn")))
+    return timed.select("doc_id", "source", "n_chars", "block", "start", "slot").withColumn("in_target", F.col("slot") < horizon)

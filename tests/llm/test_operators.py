@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import islice
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from panelworks.llm.fingerprints import likeness, sketch
 from panelworks.llm.language import detect_languages, fit_language_model, training_sample
 from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
-from panelworks.llm.mixing import mixing_order, period_schedule, whole_shares
+from panelworks.llm.mixing import block_slots, mixing_order, whole_weights
 from panelworks.llm.personal_data import fit_mention_model, inferred_spans, mentions, pattern_spans, personal_data
 from panelworks.llm.sampling import hash_sample
 from panelworks.llm.simhash import fingerprint, near_duplicates
@@ -155,19 +157,24 @@ def test_fingerprints_follow_shared_text():
     assert likeness(empty, blank) == 1.0 and likeness(same, empty) == 0.0
 
 
-def test_schedule_stays_within_one_block():
-    shares = whole_shares({"a": 5, "b": 3, None: 0.001, "d": 1.7}, 500)
-    assert sum(shares.values()) == 500 and min(shares.values()) >= 1
-    placed = dict.fromkeys(shares, 0)
-    for source, _, slot in period_schedule(shares):
-        placed[source] += 1
-        assert all(abs(placed[s] - (slot + 1) * n / 500) < 1 for s, n in shares.items())
+@pytest.mark.parametrize("weights", [[5, 3, 0.001, 1.7], [0.5] + [0.5 / 19] * 19])
+def test_schedule_stays_within_one_block_of_the_given_weights(weights):
+    n = 50_000
+    placed = list(islice(block_slots(whole_weights(weights), [n] * len(weights)), n))
+    assert [slot for *_, slot in placed] == list(range(n))
+    counts = np.cumsum(np.eye(len(weights))[[source for source, *_ in placed]], axis=0)
+    targets = np.arange(1, n + 1)[:, None] * np.array(weights) / sum(weights)
+    assert np.abs(counts - targets).max() < 1 + 1e-6
+
+
+def test_blocks_keep_their_pace_when_a_source_is_used_up():
+    assert list(block_slots([1, 1, 0], [1, 3, 2])) == [(0, 0, 0), (1, 0, 1), (1, 1, 2), (1, 2, 4), (2, 0, 5), (2, 1, 6)]
 
 
 def test_mixture_keeps_every_document_and_its_weights(spark):
     rows = [(i, "x" * 100, "big" if i % 4 else None) for i in range(4000)] + [(4000, None, "big")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
-    found = mixing_order(docs, {"big": 1.0, None: 1.0}, block_chars=1000, period=10).orderBy("slot", "start").collect()
+    found = mixing_order(docs, {"big": 1.0, None: 1.0}, block_chars=1000).orderBy("slot", "start").collect()
     assert sorted(r.doc_id for r in found) == list(range(4001))
     assert abs(sum(r.source is None for r in found[:1000]) - 500) <= 10
     assert mixing_order(docs.limit(0)).count() == 0
