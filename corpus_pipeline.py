@@ -22,8 +22,14 @@ MIN_LANGUAGE_SHARE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language reaches `MIN_LANGUAGE_SHARE`."""
-    found = detect_languages(docs, fit_language_model(training_sample(docs, F.lit(True))))
+    """Drop documents without letters and those in which no language reaches `MIN_LANGUAGE_SHARE`.
+
+    If no document has a labelled language to learn from, all with letters stay.
+    """
+    model = fit_language_model(training_sample(docs, F.lit(True)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = detect_languages(docs, model)
     rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE))
     return docs.join(rejected, "doc_id", "left_anti")
 

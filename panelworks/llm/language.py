@@ -202,9 +202,12 @@ def _shares(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
 def training_sample(docs: DataFrame, usable: Column, per_language: int = 300, max_chars: int = 20_000) -> list[tuple[str, str]]:
     """(language, text) of at most `per_language` labelled documents a language, chosen by a hash of their id.
 
-    Only texts of up to `max_chars` characters are drawn, which bounds what reaches the driver.
+    Of each text, up to `max_chars` characters from its first letter on are
+    taken, which bounds what reaches the driver.  Texts without letters are
+    left out.
     """
-    labelled = docs.where(usable & (F.length("text") <= max_chars)).select("doc_id", "lang", "text")
+    excerpt = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, max_chars)
+    labelled = docs.where(usable & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", excerpt.alias("text"))
     return sorted((r.lang, r.text) for r in hash_sample(labelled, per_language, F.col("lang")).collect())
 
 

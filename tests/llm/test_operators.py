@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from panelworks.llm.components import connected_components
 from panelworks.llm.decontamination import benchmark_hits
 from panelworks.llm.fingerprints import likeness, sketch
@@ -216,6 +217,18 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert detect_languages(frame(spark, ["the"]), fit_language_model([])).first().lang_pred == "und"
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = frame(spark, ["some words", None, "", "12 ½ !", "é"])
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [0, 4]
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    docs = frame(spark, ["1 " * 20_000 + "some words " * 5_000, None, "12"], lang="en")
+    (lang, text), = training_sample(docs, F.lit(True))
+    assert lang == "en" and len(text) == 20_000 and text.startswith("some words")
+    assert [r.doc_id for r in keep_known_languages(spark, docs, "").collect()] == [0]
+
+
 def test_hash_sample_is_the_smallest_hashes_of_each_group(spark):
     rows = [(i, "big" if i % 50 else ("small" if i % 100 else None), "x") for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
