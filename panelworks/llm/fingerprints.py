@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 BINS = 64
 _EMPTY = 0xFFFF
+_NO_NAME = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LEVELS = (2, 3, 4)  # phrases of roughly 10, 30 and 100 bytes
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,8 +86,8 @@ def phrase_names(docs: list[bytes], levels: tuple[int, ...] = _LEVELS) -> tuple[
 
 
 def sketch(docs: list[bytes]) -> list[str]:
-    """Hexadecimal fingerprint of each text: the smallest name in each of 64 bins, 16 bits each."""
-    found = np.full((len(docs), BINS), _EMPTY, np.uint16)
+    """Hexadecimal fingerprint of each text: 16 mixed bits of the smallest name in each of 64 bins."""
+    found = np.full((len(docs), BINS), _NO_NAME)
     at = 0
     while at < len(docs):
         end, size = at, 0
@@ -95,10 +96,10 @@ def sketch(docs: list[bytes]) -> list[str]:
             end += 1
         owner, names = phrase_names(docs[at:end])
         slot = (at + owner) * BINS + (names % np.uint64(BINS)).astype(np.int64)
-        value = (names >> np.uint64(6)) % np.uint64(_EMPTY)
-        np.minimum.at(found.reshape(-1), slot, value.astype(np.uint16))
+        np.minimum.at(found.reshape(-1), slot, names)
         at = end
-    return [row.tobytes().hex() for row in found]
+    bits = np.where(found == _NO_NAME, np.uint64(_EMPTY), _mixed(found) % np.uint64(_EMPTY)).astype(np.uint16)
+    return [row.tobytes().hex() for row in bits]
 
 
 def likeness(a: str, b: str) -> float:

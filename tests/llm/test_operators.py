@@ -158,6 +158,11 @@ def test_fingerprints_follow_shared_text():
     assert likeness(empty, blank) == 1.0 and likeness(same, empty) == 0.0
 
 
+def test_fingerprints_of_unrelated_long_texts_differ():
+    rng = random.Random(4)
+    assert likeness(*sketch([rng.randbytes(12 << 20) for _ in range(2)])) < 0.05
+
+
 @pytest.mark.parametrize("weights", [[5, 3, 0.001, 1.7], [0.5] + [0.5 / 19] * 19])
 def test_schedule_stays_within_one_block_of_the_given_weights(weights):
     n = 50_000
