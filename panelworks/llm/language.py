@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cache
-from itertools import repeat
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +26,37 @@ from panelworks.llm.sampling import hash_sample
 UNDETERMINED = "und"
 PREDICTIONS = "doc_id bigint, lang_pred string, score double"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_FEATURES = 9  # per word, padded with the constant feature 0
+_LETTERS = re.compile(r"[^\W\d_]{1,24}")
 _CHARS_AT_ONCE = 1_500_000
 _VOCABULARY = 200_000  # words whose scores a worker remembers
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters."""
+    """Lower-cased runs of letters; long ones, as in scripts without spaces, in pieces of 24."""
     return _LETTERS.findall(text.lower()) if text else []
 
 
-@cache
+@lru_cache(1 << 18)
 def _bucket(part: str, buckets: int) -> int:
-    return 1 + zlib.crc32(part.encode()) % (buckets - 1)
+    return zlib.crc32(part.encode()) % buckets
 
 
 def word_features(word: str, buckets: int) -> list[int]:
-    """Hashed identity, affixes and evenly spread character trigrams of a word."""
-    middle = len(word) - 2
-    ids = [1 + zlib.crc32(word.encode()) % (buckets - 1)]
+    """Hashed identity, affixes and all character trigrams of a word."""
+    ids = [zlib.crc32(word.encode()) % buckets]
     ids += [_bucket(p, buckets) for p in ("<" + word[:2], "<" + word[:3], word[-2:] + ">", word[-3:] + ">")]
-    ids += [_bucket(word[i : i + 3], buckets) for i in range(0, middle, max(1, -(-middle // 4)))]
-    return ids + [0] * (_FEATURES - len(ids))
+    return ids + [_bucket(word[i : i + 3], buckets) for i in range(len(word) - 2)]
+
+
+def _all_features(words: Iterable[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all words, end to end, and how many each word has."""
+    ids = [word_features(w, buckets) for w in words]
+    return np.array(list(chain.from_iterable(ids))), np.array([len(i) for i in ids])
+
+
+def _summed(nodes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each word's scores: the weights of its features, summed."""
+    return np.add.reduceat(nodes[ids], np.cumsum(sizes) - sizes, axis=0)
 
 
 @dataclass
@@ -71,8 +79,7 @@ class LanguageModel:
         if len(missing):
             fresh = list(dict.fromkeys(words[i] for i in missing))
             known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-            ids = np.array([word_features(w, len(self.nodes)) for w in fresh])
-            scores = self.nodes[ids].sum(axis=1)
+            scores = _summed(self.nodes, *_all_features(fresh, len(self.nodes)))
             self._scores = scores if self._scores is None else np.concatenate([self._scores, scores])
             rows[missing] = [known[words[i]] for i in missing]
         return rows
@@ -157,7 +164,7 @@ def fit_language_model(
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for w, _ in flat))}
     rows = np.array([vocabulary[w] for w, _ in flat])
     labels = np.array([label for _, label in flat])
-    ids = np.array([word_features(w, buckets) for w in vocabulary])
+    ids, sizes = _all_features(vocabulary, buckets)
     truth = np.eye(len(languages))[labels]
     inside = np.ones(len(flat), bool)
     inside[np.concatenate([[0], np.cumsum(lengths)[:-1]])] = False
@@ -166,11 +173,11 @@ def fit_language_model(
     np.add.at(seen, (labels[second - 1], labels[second]), 1.0)
     squares, move_squares = np.full_like(model.nodes, 1e-8), np.full_like(model.moves, 1e-8)
     for _ in range(rounds):
-        scores = model.nodes[ids].sum(axis=1)[rows]
+        scores = _summed(model.nodes, ids, sizes)[rows]
         posterior, expected = posteriors(scores, lengths, model.moves)
-        per_word = np.stack([np.bincount(rows, column, len(ids)) for column in (truth - posterior).T], axis=1)
+        per_word = np.stack([np.bincount(rows, column, len(sizes)) for column in (truth - posterior).T], axis=1)
         gradient = np.stack(
-            [np.bincount(ids.ravel(), np.repeat(column, _FEATURES), buckets) for column in per_word.T], axis=1
+            [np.bincount(ids, np.repeat(column, sizes), buckets) for column in per_word.T], axis=1
         ) - 0.01 * model.nodes
         squares += gradient**2
         model.nodes += 0.3 * gradient / np.sqrt(squares)

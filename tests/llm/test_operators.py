@@ -16,7 +16,7 @@ from corpus_pipeline import keep_known_languages
 from panelworks.llm.components import connected_components
 from panelworks.llm.decontamination import benchmark_hits
 from panelworks.llm.fingerprints import likeness, sketch
-from panelworks.llm.language import detect_languages, fit_language_model, training_sample
+from panelworks.llm.language import detect_languages, fit_language_model, letter_words, training_sample, word_features
 from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
 from panelworks.llm.mixing import block_slots, mixing_order, whole_weights
@@ -222,6 +222,15 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert detect_languages(frame(spark, ["the"]), fit_language_model([])).first().lang_pred == "und"
 
 
+def test_every_letter_of_a_long_run_is_looked_at():
+    run = "".join(chr(0x4E00 + i) for i in range(70))
+    words = letter_words(run)
+    assert "".join(words) == run and len(words) == 3
+    for word in words:
+        trigrams = {word_features(word[i : i + 3], 1 << 30)[0] for i in range(len(word) - 2)}
+        assert trigrams <= set(word_features(word, 1 << 30))
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     docs = frame(spark, ["some words", None, "", "12 ½ !", "é"])
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [0, 4]
