@@ -219,8 +219,8 @@ def quality_metrics(
 def report_lines(metrics: DataFrame) -> DataFrame:
     """Render metric rows as report text lines with an ordering column `line_no`.
 
-    Section banners and values are laid out as labelled lines, one per metric;
-    the 28 rows make a fixed-size result.
+    Section banners and values are laid out as labelled lines, one per metric,
+    with a note on filling and one on joins; the 28 rows make a fixed-size result.
     """
     value = F.coalesce(
         F.col("value_text"),
@@ -239,10 +239,16 @@ def report_lines(metrics: DataFrame) -> DataFrame:
         F.concat(F.lit("[ "), F.col("section"), F.lit(" ]")).alias("line"),
     )
     spark = metrics.sparkSession
-    banners = spark.createDataFrame(
-        [(0, "=== DATA QUALITY REPORT ==="), (1000, "=== END OF REPORT ===")], "line_no int, line string"
+    fixed = spark.createDataFrame(
+        [
+            (0, "=== DATA QUALITY REPORT ==="),
+            (44, "Decision: cumulative columns are filled forward per area; days without a report are 0 in daily columns"),
+            (58, "Decision: cases and life expectancy are joined inner; vaccination left, to keep areas without vaccination data"),
+            (1000, "=== END OF REPORT ==="),
+        ],
+        "line_no int, line string",
     )
-    return body.unionByName(headers).unionByName(banners)
+    return body.unionByName(headers).unionByName(fixed)
 
 
 # Reference SQL (DuckDB) for the profiles, over the silver tables named

@@ -86,4 +86,4 @@ def test_published_tables_are_written(spark, data_root, scratch):
     returned = jobs.publish_silver_cases(spark, root, scratch)
     assert returned.count() == read_published(spark, f"{scratch}/silver_cases").count() == jobs.silver_cases(spark, root).count()
     jobs.publish_quality_metrics(spark, root, scratch)
-    assert read_published(spark, f"{scratch}/quality_report", fmt="text").count() == 34
+    assert read_published(spark, f"{scratch}/quality_report", fmt="text").count() == 36

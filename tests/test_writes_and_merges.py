@@ -198,5 +198,7 @@ def test_quality_report_renders_every_metric(spark, data_root, folder):
             assert value == "n/a"
         else:
             assert float(value) == pytest.approx(row["value_num"])
+    notes = [i for i, line in enumerate(lines) if line.startswith("Decision: ")]
+    assert [lines[i - 1].split(":")[0].strip() for i in notes] == ["null_total_vaccinations_pct", "cases_not_vaccination"]
     sections = [line.strip() for line in lines if line.strip().startswith("[ ")]
     assert sections == [f"[ {s} ]" for s in dict.fromkeys(r["section"] for r in metrics)]
