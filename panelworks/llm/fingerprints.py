@@ -39,12 +39,17 @@ def _tossed(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _phrase_starts(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Positions at which phrases start; `first` marks the starts of texts, no neighbours are equal."""
+    """Positions at which phrases start; `first` marks the starts of texts, no neighbours are equal.
+
+    Three tosses bring 64-bit symbols down to labels of at most 7.  Their
+    number is fixed, and no label of one text is compared with another's, so
+    phrases depend on their own text alone.
+    """
     labels = symbols
-    while labels.max(initial=0) > 7:
+    for _ in range(3):
         labels = _tossed(labels, first)
     peak = np.zeros(len(labels), bool)
-    peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
+    peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:]) & ~first[2:]
     return np.flatnonzero(peak | first)
 
 

@@ -14,7 +14,9 @@ from panelworks.llm.language import detect_languages, fit_language_model, traini
 from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
 from panelworks.llm.mixing import mixing_order
+from panelworks.llm.neighbours import nearest_neighbours
 from panelworks.llm.personal_data import KINDS, fit_mention_model, personal_data, training_texts
+from panelworks.llm.search import ranked_search
 from panelworks.llm.simhash import near_duplicates
 from panelworks.llm.substrings import remove_repeated_passages
 from panelworks.llm.urls import ALLOW, BLOCK, Rule, judge_urls
@@ -115,3 +117,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         _sha256(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)

@@ -16,6 +16,7 @@ from corpus_pipeline import keep_known_languages
 from panelworks.llm.components import connected_components
 from panelworks.llm.decontamination import benchmark_hits
 from panelworks.llm.fingerprints import likeness, sketch
+from panelworks.llm.following import with_next
 from panelworks.llm.language import detect_languages, fit_language_model, letter_words, training_sample, word_features
 from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
@@ -158,6 +159,28 @@ def test_fingerprints_follow_shared_text():
     assert likeness(empty, blank) == 1.0 and likeness(same, empty) == 0.0
 
 
+def test_fingerprints_depend_on_the_text_alone():
+    rng = random.Random(9)
+    texts = [b"", b"a", b"ab", b"aaaa", "é".encode()]
+    texts += [" ".join(rng.choice(["the", "of", "aa", "x1"]) for _ in range(rng.randrange(300))).encode() for _ in range(200)]
+    alone = [sketch([t])[0] for t in texts]
+    for _ in range(3):
+        order = rng.sample(range(len(texts)), len(texts))
+        assert sketch([texts[i] for i in order]) == [alone[i] for i in order]
+
+
+def test_each_row_stands_beside_the_next(spark):
+    rng = random.Random(1)
+    ids = rng.sample(range(-5000, 5000), 1500)
+    rows = sorted([(i, f"text {i}") for i in ids] + [(None, "without id"), (ids[0], "again")], key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    first = next(r for r in rows if r[0] is not None)
+    want = [(*a, b[1]) for a, b in zip(rows, [*rows[1:], first])]
+    table = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id bigint, text string")
+    assert sorted(map(tuple, with_next(table, ["text"]).collect()), key=str) == sorted(want, key=str)
+    assert with_next(table.limit(0), ["text"]).count() == 0
+    assert with_next(table.where("doc_id is null"), ["text"]).collect() == [(None, "without id", None)]
+
+
 def test_fingerprints_of_unrelated_long_texts_differ():
     rng = random.Random(4)
     assert likeness(*sketch([rng.randbytes(12 << 20) for _ in range(2)])) < 0.05
