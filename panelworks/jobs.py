@@ -35,7 +35,7 @@ from panelworks.schemas import (
     VACCINATION_SOURCE_COLUMNS,
 )
 from panelworks.session import fresh_dir, work_dir
-from panelworks.sinks.files import CSV_OPTIONS, read_csv, remove_own, write_csv, write_published
+from panelworks.sinks.files import CSV_OPTIONS, read_csv, read_written_order, remove_own, write_csv, write_published
 from panelworks.sources import (
     feed_failures,
     flatten_feed_records,
@@ -43,6 +43,7 @@ from panelworks.sources import (
     normalize_vaccination_text,
     successful_responses,
 )
+from panelworks.sources.csv_files import PLACE
 from panelworks.sources.tables import read_table, table_path
 
 CASE_REPORTS = "case_reports"
@@ -487,10 +488,11 @@ def extract_sources(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def export_gold_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write gold as a CSV folder in key order; return it read back with each row's position."""
+    """Write gold as a CSV folder in key order; return it read back with each row's position in the files."""
     out = _out(spark, out, "gold-csv")
     write_csv(gold_country_year(spark, root).orderBy(*GOLD_KEY), out)
-    return with_position(read_csv(spark, out, GOLD), list(GOLD_KEY))
+    work_dir(spark)
+    return with_position(read_written_order(spark, out, GOLD), [PLACE]).drop(PLACE)
 
 
 def export_gold_csv_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

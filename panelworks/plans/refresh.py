@@ -24,8 +24,11 @@ from pyspark.sql import types as T
 from panelworks.operators.audit import RowAudit
 from panelworks.plans import gold, quality, silver
 from panelworks.schemas import GOLD, QUALITY_METRICS, SILVER_CASES, SILVER_LIFE_EXPECTANCY, SILVER_VACCINATION
-from panelworks.sinks.files import read_published, write_published
+from panelworks.session import fresh_dir
+from panelworks.sinks.files import read_published, remove_own, write_published
 from panelworks.sources import flatten_feed_records, normalize_case_reports, normalize_vaccination_text
+from panelworks.sources.cases import case_reports_from_text
+from panelworks.sources.csv_files import PLACE, read_csv_in_order
 from panelworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -76,6 +79,16 @@ def audit_rows(table: str, counts: dict[str, int]) -> list[tuple[str, str, int]]
     return out
 
 
+def _silver_plans(cases: DataFrame, feed: DataFrame, vaccination: DataFrame) -> tuple[dict[str, DataFrame], dict[str, RowAudit]]:
+    """The three silver jobs over typed inputs, and the audit that each fills while it writes."""
+    audits = {name: RowAudit(name) for name in AUDIT_STEPS}
+    return {
+        "cases": silver.silver_cases(cases, audits["cases"]),
+        "life_expectancy": silver.silver_life_expectancy(flatten_feed_records(feed), audits["life_expectancy"]),
+        "vaccination": silver.silver_vaccination(vaccination, audits["vaccination"]),
+    }, audits
+
+
 def write_silver(
     spark: SparkSession, raw_root: str, out_root: str, names: tuple[str, ...] = tuple(AUDIT_STEPS)
 ) -> tuple[dict[str, DataFrame], list[tuple]]:
@@ -85,16 +98,11 @@ def write_silver(
     write, so no input is read twice for the audit.  Returns the published
     silver tables (read back) and the audit rows.
     """
-    audits = {name: RowAudit(name) for name in AUDIT_STEPS}
-    plans = {
-        "cases": silver.silver_cases(normalize_case_reports(read_table(spark, raw_root, "case_reports")), audits["cases"]),
-        "life_expectancy": silver.silver_life_expectancy(
-            flatten_feed_records(read_table(spark, raw_root, "indicator_feed")), audits["life_expectancy"]
-        ),
-        "vaccination": silver.silver_vaccination(
-            normalize_vaccination_text(read_table(spark, raw_root, "vaccination_reports")), audits["vaccination"]
-        ),
-    }
+    plans, audits = _silver_plans(
+        normalize_case_reports(read_table(spark, raw_root, "case_reports")),
+        read_table(spark, raw_root, "indicator_feed"),
+        normalize_vaccination_text(read_table(spark, raw_root, "vaccination_reports")),
+    )
     schemas = {"cases": SILVER_CASES, "life_expectancy": SILVER_LIFE_EXPECTANCY, "vaccination": SILVER_VACCINATION}
     tables, audit = {}, []
     for name in names:
@@ -148,6 +156,31 @@ def full_refresh(
     return table
 
 
+def refresh_from_files(spark: SparkSession, cases_path: str, vaccination_path: str, feed: DataFrame, out_root: str) -> DataFrame:
+    """The full refresh from the publishers' own CSV files, which have no line numbers or publication times.
+
+    A row's place in its file decides which report of a day comes first.
+    Such places mean nothing outside the run, so the silver tables are
+    published without them; quality figures and gold are computed from a
+    copy that still has them.  Returns the published gold rows.
+    """
+    plans, audits = _silver_plans(
+        case_reports_from_text(read_csv_in_order(spark, cases_path), PLACE),
+        feed,
+        normalize_vaccination_text(read_csv_in_order(spark, vaccination_path).withColumnRenamed(PLACE, "line_id")),
+    )
+    placed, tables = fresh_dir(spark, "placed-silver"), {}
+    for name, plan in plans.items():
+        plan.write.parquet(f"{placed}/{name}")
+        audit_rows(name, audits[name].counts())
+        tables[name] = spark.read.parquet(f"{placed}/{name}")
+        write_published(tables[name].drop("record_id", "line_id", "published_at"), f"{out_root}/silver_{name}")
+    write_quality(quality.quality_metrics(tables["cases"], tables["life_expectancy"], tables["vaccination"]), out_root)
+    table = write_gold(gold.gold_country_year(tables["cases"], tables["life_expectancy"], tables["vaccination"]), out_root)
+    remove_own(spark, placed)
+    return table
+
+
 def read_outputs(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """The published version of every refresh output."""
     schemas = {

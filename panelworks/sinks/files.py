@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelworks.sources.csv_files import PLACE, read_csv_in_order
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -55,6 +57,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return table.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
+def read_written_order(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like `read_csv`, with each row's `place` in the files; places ascend but are not consecutive."""
+    text = read_csv_in_order(spark, path, empty=_EMPTY_TEXT)
+    typed = [F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return text.select(PLACE, *typed)
+
+
 # Atomic publishing ------------------------------------------------------------
 #
 # An output location holds complete versions under `versions/<id>` and one

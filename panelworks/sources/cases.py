@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions import nan_to_null, parse_date_strict
+from panelworks.functions import missing_to_null, nan_to_null, parse_date_strict, parse_double_strict
 from panelworks.schemas import CASE_REPORTS
 
 
@@ -30,6 +30,26 @@ def normalize_case_reports(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def case_reports_from_text(text: DataFrame, order: str) -> DataFrame:
+    """Case reports from a CSV's text columns, with the column `order` as `record_id`.
+
+    Empty texts and the missing-value tokens are null in every column, and
+    invalid numbers or dates fail the job.  Published files have no
+    publication time, so `published_at` is null.
+    """
+    cols = []
+    for field in CASE_REPORTS.fields:
+        if field.name == "record_id":
+            c = F.col(order)
+        elif field.name == "published_at":
+            c = F.lit(None)
+        else:
+            c = missing_to_null(F.col(field.name))
+            c = parse_double_strict(c, field.name) if field.dataType.typeName() == "double" else c
+        cols.append(c.cast("string" if field.name == "date" else field.dataType).alias(field.name))
+    return normalize_case_reports(text.select(*cols))
+
+
 def read_case_reports(spark, path: str) -> DataFrame:
     """Read the case-report table at `path` (Parquet) and normalise it."""
     return normalize_case_reports(spark.read.parquet(path))

@@ -19,14 +19,27 @@ REASON_MALFORMED_BODY = "malformed_body"
 REASON_MISSING_VALUE = "missing_value"
 
 
+def _whole_text(body: Column) -> Column:
+    """The body as the first of two array elements: text after its end breaks that array."""
+    return F.concat(F.lit("["), body, F.lit("\n,0]"))
+
+
+def _single_names(body: Column) -> Column:
+    """An object's `value` records with each member name once, the last fitting value counting; `{}` for anything else."""
+    fields = ", ".join(f"`{name}` string" for name, _ in INDICATOR_RECORD_FIELDS)
+    elements = F.when(body.rlike(r"^\s*\{"), F.from_json(body, "value array<string>")["value"])
+    return F.to_json(F.struct(F.transform(elements, lambda e: F.from_json(e, fields)).alias("value")))
+
+
 def _body_document(body: Column) -> Column:
     """The body as a VARIANT; null unless the whole text is one JSON value.
 
-    The parser stops after the first value, so the body is parsed as the
-    first of two array elements: text after its end breaks that array.
+    A VARIANT cannot hold an object that repeats a member name, though such
+    text is valid JSON.  Only these bodies go through `_single_names`.
     """
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,0]"))), "$", "array<variant>")
-    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+    pair = F.try_variant_get(F.try_parse_json(_whole_text(body)), "$", "array<variant>")
+    repeating = F.size(F.from_json(_whole_text(body), "array<string>")) == 2
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0))).when(repeating, F.try_parse_json(_single_names(body)))
 
 
 def _records_array(doc: Column) -> Column:
