@@ -25,7 +25,21 @@ from panelworks.operators import (
     with_position,
 )
 from panelworks import sources
-from panelworks.plans import analysis, extract, gold, incremental, overview, quality, refresh, silver
+from panelworks.plans import (
+    analysis,
+    area_names,
+    extract,
+    forecast,
+    gold,
+    history,
+    incidence,
+    incremental,
+    overview,
+    quality,
+    refresh,
+    silver,
+    within_areas,
+)
 from panelworks.schemas import (
     GOLD,
     GOLD_KEY,
@@ -323,6 +337,51 @@ def vaccine_rollout_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analysis.vaccine_rollout_monthly(silver_vaccination(spark, root))
 
 
+def gold_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Gold as it stood at the end of each quarter, from the reports published by then."""
+    return history.gold_as_known(
+        read_case_reports(spark, root), silver_life_expectancy(spark, root), silver_vaccination(spark, root)
+    )
+
+
+def nowcast_recent_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's cases and deaths as reported, and as expected once late reports are in."""
+    return history.nowcast_recent_days(read_case_reports(spark, root))
+
+
+def daily_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cases and deaths per area, free of negative corrections and weekly totals."""
+    return incidence.daily_incidence(silver_cases(spark, root))
+
+
+def reproduction_number(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's effective reproduction number day by day, beside the published one."""
+    cases = silver_cases(spark, root)
+    return incidence.reproduction_number(incidence.daily_incidence(cases), cases)
+
+
+def epidemic_waves(spark: SparkSession, root: str) -> DataFrame:
+    """The epidemic waves of each area with their weeks, cases, deaths and hospital load."""
+    cases = silver_cases(spark, root)
+    return incidence.epidemic_waves(incidence.daily_incidence(cases), cases)
+
+
+def forecast_weekly_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Cases expected in each area in the four weeks after its last report."""
+    work_dir(spark)
+    return forecast.forecast_weekly_cases(daily_incidence(spark, root))
+
+
+def death_rate_within_areas(spark: SparkSession, root: str) -> DataFrame:
+    """How the death rate moves with vaccination and stringency within areas."""
+    return within_areas.death_rate_within_areas(silver_cases(spark, root), silver_vaccination(spark, root))
+
+
+def recover_area_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The area codes that fit the names of reports without one."""
+    return area_names.recover_area_codes(read_case_reports(spark, root), read_vaccination_csv(spark, root))
+
+
 # Row-level steps ---------------------------------------------------------------
 
 def parse_report_dates(spark: SparkSession, root: str) -> DataFrame:
