@@ -8,15 +8,17 @@ and hits are mapped back to character offsets of the original text.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.words import alphanumeric_words, texts
+from panelworks.llm.words import alphanumeric_words, texts, with_kept
 
 HITS = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint, end:bigint>>"
 _WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010FFFF]+")
@@ -55,6 +57,17 @@ class WindowMatcher:
         return runs, found
 
 
+_built: dict[str, WindowMatcher] = {}
+
+
+def _matcher(name: str, items: Broadcast, window: int) -> WindowMatcher:
+    """The matcher `name`, built by the first task in each Python worker and kept until another is asked for."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = WindowMatcher(items.value, window)
+    return _built[name]
+
+
 def _character_spans(text: bytes, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
     at = [m.span() for m in _WORD.finditer(text.decode())]
     return [{"start": at[a][0], "end": at[b - 1][1]} for a, b in runs]
@@ -64,19 +77,21 @@ def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    max_benchmark_bytes: int = 64 << 20,
+    max_benchmark_bytes: int = 8 << 20,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: its words, the words hit, the items found, the spans hit.
 
     `docs` has `doc_id` and `text`, `benchmark` has `item_id` and `text`;
-    further columns are ignored.  A window is `window` consecutive words of
+    of the other columns of `docs`, those in `kept` are passed along.  A window is `window` consecutive words of
     an item; a shorter item is one window.  A null or empty text has no
     words.  Items with the same id count as one item, items without an id
     mark words but are not listed.  `spans` are offsets into the original
     text in code points, end exclusive.
 
-    The automaton is held by every Python worker, so a benchmark of more than
-    `max_benchmark_bytes` of text is refused.
+    Every Python worker holds the automaton and builds it once, at about 130
+    bytes of memory a byte of benchmark text.  A benchmark of more than
+    `max_benchmark_bytes` of text is refused; search for its parts one by one.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
@@ -86,10 +101,10 @@ def benchmark_hits(
         for r in benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()
         if r.text
     ]
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared, name = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = WindowMatcher(shared.value, window)
+        matcher = _matcher(name, shared, window)
         for batch in batches:
             n_words, n_hit, items_found, spans = [], [], [], []
             for text in texts(batch, "text"):
@@ -106,8 +121,10 @@ def benchmark_hits(
                     pa.array(n_hit, pa.int64()),
                     pa.array(items_found, pa.list_(pa.string())),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                    *(batch.column(c) for c in kept),
                 ],
-                names=["doc_id", "n_words", "n_hit", "items", "spans"],
+                names=["doc_id", "n_words", "n_hit", "items", "spans", *kept],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scan, HITS)
+    read = docs.select(F.col("doc_id").cast("bigint"), *dict.fromkeys(["text", *kept]))
+    return read.mapInArrow(scan, with_kept(HITS, docs, kept))

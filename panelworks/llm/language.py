@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.sampling import hash_sample
+from panelworks.llm.words import with_kept
 
 UNDETERMINED = "und"
 PREDICTIONS = "doc_id bigint, lang_pred string, score double"
@@ -218,12 +219,13 @@ def training_sample(docs: DataFrame, usable: Column, per_language: int = 300, ma
     return sorted((r.lang, r.text) for r in hash_sample(labelled, per_language, F.col("lang")).collect())
 
 
-def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def detect_languages(docs: DataFrame, model: LanguageModel, kept: Sequence[str] = ()) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` for every document, from its whole text alone.
 
     `score` is the share of words in the predicted language.  A null text, a
     text without letters, and any text under a model that was fitted to no
-    labelled words, are `und` with score 0.  Other columns are ignored.
+    labelled words, are `und` with score 0.  Of the other columns, those in
+    `kept` are passed along.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -240,8 +242,9 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             else:
                 best, score = np.zeros(len(found), int), np.zeros(len(found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0))],
-                names=["doc_id", "lang_pred", "score"],
+                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)), *(batch.column(c) for c in kept)],
+                names=["doc_id", "lang_pred", "score", *kept],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(detect, PREDICTIONS)
+    read = docs.select(F.col("doc_id").cast("bigint"), *dict.fromkeys(["text", *kept]))
+    return read.mapInArrow(detect, with_kept(PREDICTIONS, docs, kept))

@@ -157,11 +157,21 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     split = F.split("text", "\n")
     gone = F.coalesce("_lines_gone", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains(gone, i)), "\n")
-    counted = docs.join(removed, F.col("doc_id") == F.col("_lines_of"), "left").withColumns(
-        {
-            "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("bigint"),
-            "n_removed": F.size(gone).cast("bigint"),
-            "text": F.when(F.col("_lines_gone").isNull(), F.col("text")).otherwise(kept),
-        }
+    counted = rows.join(removed, F.col("doc_id") == F.col("_lines_of"), "left").select(
+        "doc_id",
+        F.when(F.col("_lines_gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("bigint").alias("n_lines"),
+        F.size(gone).cast("bigint").alias("n_removed"),
+        F.xxhash64("text").alias("_was"),
     )
-    return counted.drop("_lines_of", "_lines_gone")
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
+    if not others:
+        return counted.drop("_was")
+    # Texts are shuffled once, without the other columns.  These come back by id and, where rows share one, by text.
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("_was")).alias("_copy")
+    beside = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_was"), F.struct(*others).alias("_others"))
+    beside = beside.select("_id", "_others", F.row_number().over(Window.partitionBy("_id").orderBy("_was")).alias("_nth"))
+    joined = counted.select("*", copy).join(beside, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_nth")))
+    own = {"doc_id", "text"}
+    columns = [F.col(c) if c in own else F.col("_others")[c].alias(c) for c in docs.columns if c in own or c in others]
+    return joined.select(*columns, "n_lines", "n_removed")

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PLACES = ("doc_id", "source", "n_chars", "block", "start", "slot", "in_target")
+
+
 def whole_weights(weights: Sequence[float]) -> list[int]:
     """Whole numbers in exactly the proportions of `weights`."""
     exact = [Fraction(w) for w in weights]
@@ -64,6 +67,8 @@ def mixing_order(
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 1 << 16,
     max_sources: int = 10_000,
+    max_blocks: int = 1 << 20,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """`doc_id`, `source`, `n_chars`, `block`, `slot` and `in_target` for every document.
 
@@ -76,9 +81,14 @@ def mixing_order(
     A document belongs to the block in which its text starts, so one longer
     than a block uses up the slots it fills.  A null source is a source of
     its own, and a null text counts as empty.  The schedule is made on the
-    driver and joined as a table with one row a block.
+    driver and joined as a table with one row a block.  A corpus of more than
+    `max_blocks` blocks gets larger ones instead, so that the schedule stays
+    small and every source within a millionth of the run of its weight.
+
+    Columns of `docs` in `kept` are passed along.
     """
-    rows = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"))
+    kept = [c for c in kept if c not in PLACES]
+    rows = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"), F.struct(F.lit(0), *kept).alias("_kept"))
     rows = rows.withColumn("_shuffled", F.xxhash64("doc_id"))
     sizes = rows.groupBy("source").agg(F.sum("n_chars").alias("chars"), F.count("*").alias("n")).limit(max_sources + 1).collect()
     if len(sizes) > max_sources:
@@ -87,6 +97,7 @@ def mixing_order(
         weights = {r.source: max(r.chars, 1) ** 0.5 for r in sizes}
     if missing := {r.source for r in sizes} - set(weights):
         raise ValueError(f"no target weight for sources {sorted(map(str, missing))[:5]}")
+    block_chars = max(block_chars, -(-sum(r.chars for r in sizes) // max_blocks))
     sizes.sort(key=lambda r: (r.source is not None, r.source or ""))
     shares = whole_weights([weights[r.source] for r in sizes])
     slots = np.fromiter(block_slots(shares, [r.chars // block_chars + 1 for r in sizes]), "i8,i8,i8")
@@ -108,4 +119,5 @@ def mixing_order(
     placed = placed.withColumn("start", F.col("_offset") + F.col("_inside"))
     placed = placed.withColumn("block", F.floor(F.col("start") / block_chars))
     timed = placed.join(schedule, F.col("source").eqNullSafe(F.col("_name")) & (F.col("block") == F.col("_turn")))
-    return timed.select("doc_id", "source", "n_chars", "block", "start", "slot").withColumn("in_target", F.col("slot") < horizon)
+    places = timed.withColumn("in_target", F.col("slot") < horizon)
+    return places.select(*PLACES, *[F.col("_kept")[c].alias(c) for c in kept])

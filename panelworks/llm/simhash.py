@@ -9,19 +9,20 @@ there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.llm.components import connected_components
-from panelworks.llm.words import map_batches, texts, whole_groups
+from panelworks.llm.words import map_batches, texts, whole_groups, with_kept
 
 BITS = 64
 _SEED = 42
+_COMPARED = 2048
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -44,14 +45,16 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """`doc_id` and its 64-bit `fingerprint` (as a signed bigint) over the whole text."""
+def fingerprints(docs: DataFrame, shingle: int = 3, kept: Sequence[str] = ()) -> DataFrame:
+    """`doc_id`, the 64-bit `fingerprint` (as a signed bigint) of the whole text, and the columns in `kept`."""
 
     def of(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = pa.array([fingerprint(t, shingle) for t in texts(batch, "text")], pa.int64())
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), values], names=["doc_id", "fingerprint"])
+        columns = [batch.column("doc_id"), values, *(batch.column(c) for c in kept)]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "fingerprint", *kept])
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), of, "doc_id bigint, fingerprint bigint")
+    read = docs.select(F.col("doc_id").cast("bigint"), *dict.fromkeys(["text", *kept]))
+    return map_batches(read, of, with_kept("doc_id bigint, fingerprint bigint", docs, kept))
 
 
 def segments(max_distance: int) -> list[tuple[int, int]]:
@@ -93,29 +96,57 @@ def _joined(n: int, a: np.ndarray, b: np.ndarray, label: np.ndarray) -> np.ndarr
             return label
 
 
+def _linked(prints: np.ndarray, order: np.ndarray, run: np.ndarray, max_distance: int, label: np.ndarray) -> np.ndarray:
+    """`label` after linking rows within the distance that are in one run; `run` goes with `order`."""
+    first, apart = np.arange(len(order)), 0
+    while len(first):
+        apart += 1
+        first = first[first + apart < len(order)]
+        first = first[run[first] == run[first + apart]]
+        a, b = order[first], order[first + apart]
+        near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
+        a, b = a[near], b[near]
+        fresh = label[a] != label[b]
+        if fresh.any():
+            label = _joined(len(label), a[fresh], b[fresh], label)
+    return label
+
+
+def _open_pieces(start: int, width: int, pieces: int) -> list[tuple[int, int]]:
+    """(first bit, width) of pieces of the bits outside a segment."""
+    found = []
+    for low, high in ((0, start), (start + width, BITS)):
+        count = max(1, round(pieces * (high - low) / (BITS - width))) if high > low else 0
+        cuts = [low + (high - low) * i // count for i in range(count + 1)] if count else []
+        found += [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+    return found
+
+
 def _verified_links(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch | None:
     """Links that join what is within the distance inside each run of one variant.
 
-    Each row is compared with all others of its run, and a run of m rows that
-    belong together gives m - 1 links.
+    In a run of up to `_COMPARED` rows each is compared with all others.  A
+    longer one is first split by pieces of the bits that the variant leaves
+    out: there are more pieces than bits may differ, so that two near rows
+    agree on one.  A run of m rows that belong together gives m - 1 links.
     """
-    slot, variant, prints = (batch.column(i).to_numpy() for i in range(3))
-    run = np.cumsum(np.concatenate([[True], (slot[1:] != slot[:-1]) | (variant[1:] != variant[:-1])]))
-    label = np.arange(len(run))
-    first, apart = np.arange(len(run)), 0
-    while len(first):
-        apart += 1
-        first = first[first + apart < len(run)]
-        first = first[run[first] == run[first + apart]]
-        near = np.bitwise_count((prints[first] ^ prints[first + apart]).view(np.uint64)) <= max_distance
-        a = first[near]
-        fresh = a[label[a] != label[a + apart]]
-        if len(fresh):
-            label = _joined(len(run), fresh, fresh + apart, label)
-    linked = np.flatnonzero(label != np.arange(len(run)))
+    slot, variant, values = (batch.column(i).to_numpy() for i in range(3))
+    prints = values.view(np.uint64)
+    borders = np.flatnonzero(np.concatenate([[True], (slot[1:] != slot[:-1]) | (variant[1:] != variant[:-1])]))
+    sizes = np.diff(np.append(borders, len(slot)))
+    run, label = np.repeat(np.arange(len(borders)), sizes), np.arange(len(slot))
+    short = np.flatnonzero(np.repeat(sizes <= _COMPARED, sizes))
+    label = _linked(prints, short, run[short], max_distance, label)
+    of_slot = [s for s in segments(max_distance) for _ in range(s[1])]
+    for start, size in zip(borders[sizes > _COMPARED], sizes[sizes > _COMPARED]):
+        for low, width in _open_pieces(*of_slot[slot[start]], max_distance + 1) if max_distance > 1 else [(0, 0)]:
+            piece = (prints[start : start + size] >> np.uint64(low)) & np.uint64((1 << width) - 1)
+            order = np.argsort(piece, kind="stable")
+            label = _linked(prints, start + order, piece[order], max_distance, label)
+    linked = np.flatnonzero(label != np.arange(len(label)))
     if not len(linked):
         return None
-    return pa.RecordBatch.from_arrays([pa.array(prints[label[linked]]), pa.array(prints[linked])], names=["a", "b"])
+    return pa.RecordBatch.from_arrays([pa.array(values[label[linked]]), pa.array(values[linked])], names=["a", "b"])
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -131,6 +162,13 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return runs.mapInArrow(verify, "a bigint, b bigint").distinct()
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """`fingerprint`, the smallest id that has it (`first`), and the `root` of its group."""
+    roots = connected_components(fingerprint_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    return firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id`, the smallest id reachable over links.
 
@@ -140,11 +178,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     `doc_id` and `text` are ignored.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    roots = connected_components(fingerprint_links(prints, max_distance))
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(
-        roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
-    ).withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = _groups(prints, max_distance)
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(groups.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3, kept: Sequence[str] = ()) -> DataFrame:
+    """`doc_id`, `fingerprint` and the columns in `kept` of one document of each group of near duplicates.
+
+    It is the one with the smallest id; rows without an id come last, and of
+    rows that share the id one stays.  All but one row of each fingerprint go
+    before texts are shuffled, so that a large group of copies stays spread.
+    """
+    groups = _groups(fingerprints(docs, shingle).checkpoint(), max_distance)
+    order = F.struct(F.col("first").isNull(), "first", "fingerprint")
+    chosen = groups.groupBy("root").agg(F.min_by("fingerprint", order).alias("fingerprint")).select("fingerprint")
+    same = Window.partitionBy("fingerprint").orderBy(F.col("doc_id").asc_nulls_last())
+    firsts = fingerprints(docs, shingle, kept).withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
+    return firsts.join(chosen, "fingerprint", "left_semi")

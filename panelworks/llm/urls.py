@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelworks.llm.sampling import hash_sample
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -61,6 +63,7 @@ def fit_url_classifier(labelled: DataFrame, sizes: Sequence[int] = (3, 4), bucke
     """
     rows = labelled.select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label")).coalesce(1).cache()
     if rows.select("label").distinct().count() < 2:
+        rows.unpersist()
         return None
     stages, vectors = [], []
     for part in ("host", "path"):
@@ -88,22 +91,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_labelled: int = 5000
     """`page_id`, `host`, `path`, `rule`, `verdict` and `p_block` for every page.
 
     URLs that a rule decides are the labelled examples: at most
-    `max_labelled` distinct ones, chosen by a hash, train the classifier that
-    judges the rest.  If the rules decide no URL or give a single verdict,
+    `max_labelled` distinct ones, half of them for each verdict and chosen by
+    a hash, train the classifier that judges the rest.  If the rules decide no URL or give a single verdict,
     there is nothing to learn, and the rest are allowed with a null
     `p_block`.  Columns other than `page_id` and `url` are ignored.
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = urls.withColumn("_match", matching_rule(F.col("host"), F.col("path"), rules))
-    labelled = (
-        ruled.where("_match is not null")
-        .select("host", "path", F.col("_match.verdict").alias("verdict"))
-        .distinct()
-        .orderBy(F.xxhash64("host", "path"), "host", "path")
-        .limit(max_labelled)
-    )
-    model = fit_url_classifier(labelled)
+    labelled = ruled.where("_match is not null").select("host", "path", F.col("_match.verdict").alias("verdict")).distinct()
+    named = labelled.withColumns({"doc_id": F.concat_ws(" ", "host", "path"), "text": F.col("verdict")})
+    model = fit_url_classifier(hash_sample(named, max_labelled // 2, F.col("verdict")))
     if model is None:
         scored = ruled.withColumn("p_block", F.lit(None).cast("double"))
     else:

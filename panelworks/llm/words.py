@@ -6,11 +6,12 @@ here are ASCII, so multi-byte characters pass through untouched.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 def _alphanumeric_table() -> bytes:
@@ -34,7 +35,7 @@ def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | T.StructType) -> DataFrame:
     """Apply `fn` to each Arrow batch of `df`; batches for which it returns None vanish."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,6 +46,11 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
     return df.mapInArrow(run, schema)
 
 
+def with_kept(schema: str, table: DataFrame, kept: Sequence[str]) -> T.StructType:
+    """The columns of `schema`, then those of `table` that are passed along unchanged."""
+    return T.StructType([*T.StructType.fromDDL(schema).fields, *(table.schema[c] for c in kept)])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by `keys` (integers, never null) so that no group is cut.
 

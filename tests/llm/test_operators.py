@@ -8,6 +8,7 @@ import re
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from panelworks.llm.lines import dedup_lines
 from panelworks.llm.mixing import block_slots, mixing_order, whole_weights
 from panelworks.llm.personal_data import fit_mention_model, inferred_spans, mentions, pattern_spans, personal_data
 from panelworks.llm.sampling import hash_sample
-from panelworks.llm.simhash import fingerprint, near_duplicates
+from panelworks.llm.simhash import _joined, _verified_links, fingerprint, near_duplicates
 from panelworks.llm.substrings import remove_repeated_passages
 from panelworks.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
@@ -121,6 +122,23 @@ def test_simhash_components_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_links_in_a_long_run_are_those_of_all_pairs():
+    """All rows share one variant; only the other half of the bits tells them apart."""
+    rng = np.random.default_rng(2)
+    centres = rng.integers(0, 1 << 32, 40, dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 32, (3000, 2), dtype=np.uint64), axis=1)
+    for start in (0, 32):
+        prints = np.unique((centres[rng.integers(0, 40, 3000)] ^ flips) << np.uint64(32 - start))
+        slot = np.full(len(prints), start, np.int16)
+        batch = pa.RecordBatch.from_arrays([pa.array(slot), pa.array(np.zeros(len(prints), np.int64)), pa.array(prints.view(np.int64))], names=["slot", "variant", "fingerprint"])
+        found = _verified_links(batch, 3)
+        where = {p: i for i, p in enumerate(prints.view(np.int64).tolist())}
+        near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3
+        want = _joined(len(prints), *np.nonzero(near), np.arange(len(prints)))
+        links = [np.array([where[x] for x in found.column(c).to_pylist()]) for c in ("a", "b")]
+        assert len(prints) > 2048 and (_joined(len(prints), *links, np.arange(len(prints))) == want).all()
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
@@ -289,6 +307,38 @@ def test_url_rules(spark):
     assert [r.verdict for r in found[:3]] == [BLOCK, ALLOW, BLOCK] and all(r.verdict in (ALLOW, BLOCK) for r in found)
 
 
+def test_the_url_classifier_learns_from_a_rare_verdict(spark):
+    """One host in a thousand is blocked by rule, and only the letters of the others tell them apart."""
+    urls = [f"http://news{i}.org/read/{i}" for i in range(6000)] + [f"http://casino{i}.bad/win/{i}" for i in range(6)]
+    unruled = [f"http://news{i}.net/read/{i}" for i in range(20)] + [f"http://casino{i}.net/win/{i}" for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls + unruled)), "page_id bigint, url string")
+    found = judge_urls(pages, [Rule(ALLOW, "org"), Rule(BLOCK, "bad")], max_labelled=400).orderBy("page_id").collect()[-40:]
+    assert [r.verdict for r in found] == [ALLOW] * 20 + [BLOCK] * 20
+
+
+def test_benchmark_windows_match_a_plain_search(spark):
+    rng = random.Random(4)
+    terms = ["a", "b", "C", "é", "d-e", "f"]
+    items = [("".join(rng.choice("xyz") for _ in range(2)), " ".join(rng.choice(terms) for _ in range(rng.randrange(9)))) for _ in range(30)]
+    texts = [" ".join(rng.choice(terms) for _ in range(rng.randrange(60))) for _ in range(300)]
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+
+    found = benchmark_hits(frame(spark, texts), spark.createDataFrame(items, "item_id string, text string"), window=5).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        words, hit, names = split(text), set(), set()
+        for name, item in items:
+            asked = split(item)
+            for start in range(max(1, len(asked) - 4) if asked else 0):
+                window = asked[start : start + 5]
+                for at in range(len(words) - len(window) + 1):
+                    if words[at : at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        names.add(name)
+        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, []), spark.createDataFrame([], "item_id string, text string")
     for found in (
