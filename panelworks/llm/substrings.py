@@ -229,11 +229,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, common_after: in
 
     A minimiser with more than `common_after` runs is too large for one
     bucket: its windows are compared by hash in a distributed aggregation
-    instead, with the same result.  `doc_id` must be unique and not null;
-    columns other than `doc_id` and `text` are ignored.
+    instead, with the same result.
+
+    Rows without a `doc_id` have no place in the order: they keep all words
+    and take none from others.  Rows that share a `doc_id` lose the words at a
+    place if any of them does.  Columns other than `doc_id` and `text` are
+    ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    runs = _minimisers(rows, window).checkpoint()
+    runs = _minimisers(rows.where("doc_id is not null"), window).checkpoint()
     shared = (
         runs.groupBy("minimiser")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

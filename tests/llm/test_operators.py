@@ -65,6 +65,13 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == want
 
 
+def test_passages_of_rows_without_an_id_stay(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(None, passage), (None, passage), (4, passage), (5, f"a {passage} b"), (6, None)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), window=20).collect()
+    assert sorted(((r.doc_id or 0, r.n_removed, r.text) for r in found)) == [(0, 0, passage), (0, 0, passage), (4, 0, passage), (5, 30, "a b"), (6, 0, "")]
+
+
 def one_apart(a, b):
     if len(a) < len(b):
         a, b = b, a
