@@ -1,27 +1,30 @@
-"""Finding personal data: e-mail and IP addresses, card and phone numbers.
+"""Finding personal data: e-mail and IP addresses, card and phone numbers, and secrets.
 
-Patterns find the well-formed ones.  A skip-chain conditional random field
-adds those that only the document gives away: tokens with digits or an `@`
-form a chain, and all repeats of a token, however far apart, are linked to one
+Patterns find well-formed addresses and numbers.  A skip-chain conditional
+random field adds what no pattern fits: passwords and access tokens, and
+addresses and numbers in unusual spellings.  Tokens with digits or an `@` form
+a chain, and all repeats of a token, however far apart, are linked to one
 shared node.  Loopy message passing carries a label over that node to every
-mention, so one that no pattern fits takes the label of its twins.
+mention, so a bare one takes the label of a twin that its surroundings give away.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.sampling import hash_sample
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 SPANS = "doc_id bigint, spans array<struct<kind:string, start:bigint, end:bigint, pattern:boolean>>"
 
 # Domain part of an e-mail address, and the characters its local part may have.
@@ -30,8 +33,21 @@ _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_HINT = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"\S+")
+
+# An `@`, also written out in brackets, and a token that may hold one.
+_AT = re.compile(r"@|[\[({]at[\])}]", re.IGNORECASE)
+_HINT = re.compile(r"[0-9]|" + _AT.pattern, re.IGNORECASE)
+_TOKEN = re.compile(r"=|[^\s=]+(?:\s?[\[({]at[\])}]\s?[^\s=]+)*", re.IGNORECASE)
+_LETTER = re.compile(r"[^\W\d_]")
+
+# Values with a digit that are assigned to a name for secrets.
+_ASSIGNED = re.compile(
+    r"(?:token|secret|password|passwd|pwd|api_?key|access_?key|private_?key)[\"']?\s?[=:]\s?[\"']?([^\s\"'=]{0,200}[0-9][^\s\"'=]{5,200})",
+    re.IGNORECASE,
+)
+
+# Log weight against a label that a mention cannot have.
+_NEVER = 50.0
 
 Span = tuple[str, int, int]
 
@@ -68,37 +84,67 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Mentions:
-    """The tokens of one text that hold a digit or an `@`: spans, features, neighbours and repeats."""
+    """The tokens of one text that may be personal data.
+
+    `repeat` numbers the groups of mentions of one long token; -1 marks those
+    that stand alone.  `follows` tells mentions right behind another one.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    features: np.ndarray
+    follows: np.ndarray
+    repeat: np.ndarray
+
+
+def _features(core: str, digits: str, before: str, name: str) -> tuple[str, ...]:
+    """What is known of one token; always `_WIDTH` features."""
+    shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core)))[:24]
+    card = 13 <= len(digits) <= 19 and not _LETTER.search(core) and passes_luhn(digits)
+    mixed = min(len(core) // 8, 5) if digits and _LETTER.search(core) else -1
+    first, last = (["", *re.split(r"[\W_]+", name.strip("_\"'"))][-2:]) if name else ("", "")
+    return (
+        f"shape {shape}",
+        f"digits {min(len(digits), 20)}",
+        f"at {bool(_AT.search(core))}",
+        f"card {card}",
+        f"mixed {mixed}",
+        f"before {before[-12:]}",
+        f"name {first}" if first else "",
+        f"name {last}" if last else "",
+        f"named {mixed > 0} {last}" if last else "",
+    )
 
-    spans: list[tuple[int, int]]
-    features: list[tuple[str, ...]]
-    chain: list[tuple[int, int]]
-    repeats: list[list[int]]
 
+_WIDTH = len(_features("", "", "", ""))
 
-def mentions(text: str) -> Mentions:
-    found = Mentions([], [], [], [])
-    seen: dict[str, list[int]] = {}
-    before, previous = "", -2
-    for i, m in enumerate(_TOKEN.finditer(text)):
+
+def mentions(text: str, number: Callable[[str], int]) -> Mentions:
+    """All mentions in a text; `number` gives each feature its number."""
+    starts, ends, follows, names, features = array("q"), array("q"), array("b"), array("Q"), array("i")
+    before, name, last, mentioned = "", "", "", False
+    for m in _TOKEN.finditer(text):
         token = m[0]
-        if _HINT.search(token):
+        if token == "=":
+            before, name, mentioned = token, last, False
+            continue
+        if hit := bool(_HINT.search(token)):
             core = token.strip(".,;:!?\"'<>[]")
             start = m.start() + token.find(core)
             digits = _digits(core)
-            shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core)))[:24]
-            here = len(found.spans)
-            found.spans.append((start, start + len(core)))
-            found.features.append((f"shape {shape}", f"digits {min(len(digits), 20)}", f"at {'@' in core}", f"before {before[-12:]}"))
-            if previous == i - 1:
-                found.chain.append((here - 1, here))
-            name = core.lower() if "@" in core or len(digits) < 7 else digits
-            if len(name) >= 7:
-                seen.setdefault(name, []).append(here)
-            previous = i
-        before = token
-    found.repeats += [same for same in seen.values() if len(same) > 1]
-    return found
+            starts.append(start)
+            ends.append(start + len(core))
+            follows.append(mentioned)
+            features.extend(map(number, _features(core, digits, before, name)))
+            same = core.lower() if _LETTER.search(core) or len(digits) < 7 else digits
+            names.append(xxhash.xxh64_intdigest(same) | 1 if len(same) >= 7 else 0)
+        before, mentioned, last = token, hit, token[-40:].lower()
+        name = last[:-1] if token[-1] == ":" else ""
+    _, group, size = np.unique(np.array(names, np.uint64), return_inverse=True, return_counts=True)
+    repeated = (size[group] > 1) & (np.array(names, np.uint64) > 0)
+    repeat = np.full(len(names), -1)
+    repeat[repeated] = np.unique(group[repeated], return_inverse=True)[1]
+    return Mentions(np.array(starts), np.array(ends), np.array(features).reshape(-1, _WIDTH), np.array(follows, bool), repeat)
 
 
 @dataclass
@@ -112,14 +158,21 @@ class MentionModel:
     shared: np.ndarray
 
 
-def _labels(spans: Sequence[tuple[int, int]], known: Sequence[Span]) -> list[int]:
-    """0 for tokens outside all known spans, else 1 + the kind's number."""
-    return [next((1 + KINDS.index(k) for k, a, b in known if a < end and start < b), 0) for start, end in spans]
+def _labels(found: Mentions, known: Sequence[Span]) -> np.ndarray:
+    """0 for mentions outside all known spans, else 1 + the kind's number."""
+    labels = np.zeros(len(found.starts), np.int64)
+    for number, kind in reversed(list(enumerate(KINDS, 1))):
+        if spans := sorted((a, b) for k, a, b in known if k == kind):
+            starts, ends = np.array(spans).T
+            at = np.searchsorted(ends, found.starts, "right")
+            inside = (at < len(ends)) & (starts[np.minimum(at, len(ends) - 1)] < found.ends)
+            labels[inside] = number
+    return labels
 
 
-def _joint(pairs: np.ndarray, size: int) -> np.ndarray:
-    """How often each two labels meet on an edge, as a share of all edges."""
-    joint = np.full((size, size), 0.1)
+def _joint(pairs: np.ndarray, size: int, least: float) -> np.ndarray:
+    """How often each two labels meet on an edge, as a share of all edges; `least` counts for those that never do."""
+    joint = np.full((size, size), least)
     np.add.at(joint, (pairs[:, 0], pairs[:, 1]), 1.0)
     return joint / joint.sum()
 
@@ -129,100 +182,144 @@ def _association(joint: np.ndarray) -> np.ndarray:
     return np.log(joint) - np.log(joint.sum(axis=1, keepdims=True)) - np.log(joint.sum(axis=0, keepdims=True))
 
 
+def disguised(text: str, known: Sequence[Span]) -> tuple[str, list[Span]]:
+    """The text with its known spans written in ways that no pattern fits, and where they now stand."""
+    parts, spans, at, length = [], [], 0, 0
+    for i, (start, end, kind) in enumerate(sorted((a, b, k) for k, a, b in known)):
+        if start < at:
+            continue
+        value = text[start:end]
+        if kind == "email":
+            value = value.replace("@", (" [at] ", "(at)", " (at) ", "[at]")[i % 4])
+        elif kind == "ip":
+            value = value.replace(".", "[.]")
+        elif kind == "card":
+            value = "._/"[i % 3].join(re.findall("..?.?.?", _digits(value)))
+        elif kind == "phone":
+            value = "00" + value[1:]
+        length += start - at
+        parts += [text[at:start], value]
+        spans.append((kind, length, length + len(value)))
+        at, length = end, length + len(value)
+    return "".join([*parts, text[at:]]), spans
+
+
 def fit_mention_model(texts: Sequence[str], rounds: int = 100) -> MentionModel:
-    """Fit the potentials piecewise to texts labelled by the patterns."""
+    """Fit the potentials piecewise to texts whose clear cases label themselves.
+
+    Clear cases are what the patterns find and values assigned to a name such
+    as `password`.  Each text is also learned from in a disguised form, and
+    repeats of a clear case count as that case, so that the field learns to
+    find what no pattern fits.
+    """
     size = len(KINDS) + 1
     number: dict[str, int] = {"": 0}
-    rows, labels, chain, skip = [], [], [], []
+    rows, labels = [np.zeros((0, _WIDTH), np.int64)], [np.zeros(0, np.int64)]
+    chain = skip = [np.repeat(np.arange(size)[:, None], 2, axis=1)]
     for text in texts:
-        found = mentions(text)
-        known = _labels(found.spans, pattern_spans(text))
-        rows += [[number.setdefault(f, len(number)) for f in features] for features in found.features]
-        labels += known
-        chain += [(known[a], known[b]) for a, b in found.chain]
-        skip += [(known[a], known[b]) for same in found.repeats for a, b in pairwise(same)]
+        known = pattern_spans(text) + [("secret", *m.span(1)) for m in _ASSIGNED.finditer(text)]
+        for version, spans in [(text, known), disguised(text, known)][: 2 if known else 1]:
+            found = mentions(version, lambda f: number.setdefault(f, len(number)))
+            truth = _labels(found, spans)
+            linked = found.repeat >= 0
+            best = np.zeros(found.repeat.max(initial=-1) + 1, np.int64)
+            np.maximum.at(best, found.repeat[linked], truth[linked])
+            truth[linked] = np.where(truth[linked] > 0, truth[linked], best[found.repeat[linked]])
+            behind = np.flatnonzero(found.follows)
+            rows.append(found.features)
+            labels.append(truth)
+            chain = [*chain, np.stack([truth[behind - 1], truth[behind]], axis=1)]
+            skip = [*skip, np.stack([best[found.repeat[linked]], truth[linked]], axis=1)]
+    ids, truth = np.concatenate(rows), np.eye(size)[np.concatenate(labels)]
     nodes = np.zeros((len(number), size))
-    if rows:
-        ids, truth = np.array(rows), np.eye(size)[labels]
+    if len(ids):
+        order = np.argsort(ids, axis=None, kind="stable")
+        used, first = np.unique(ids.ravel()[order], return_index=True)
         squares = np.full_like(nodes, 1e-8)
         for _ in range(rounds):
             scores = nodes[ids].sum(axis=1)
             guess = np.exp(scores - scores.max(axis=1, keepdims=True))
             guess /= guess.sum(axis=1, keepdims=True)
             gradient = -0.01 * nodes
-            np.add.at(gradient, ids, (truth - guess)[:, None, :])
+            gradient[used] += np.add.reduceat((truth - guess)[order // _WIDTH], first)
+            gradient[0] = 0.0
             squares += gradient**2
             nodes += 0.3 * gradient / np.sqrt(squares)
-    same = [(i, i) for i in range(size)]
-    neighbours, repeats = (_joint(np.array(pairs + same), size) for pairs in (chain, skip))
+    neighbours, repeats = _joint(np.concatenate(chain), size, 0.1), _joint(np.concatenate(skip), size, 0.001)
     return MentionModel(number, nodes, _association(neighbours), _association(repeats), np.log(repeats.sum(axis=1)))
 
 
-def loopy_posteriors(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
-    """Label posteriors after loopy message passing; `potentials` has one log table an edge.
+def loopy_posteriors(nodes: np.ndarray, edges: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]], tolerance: float = 1e-3) -> np.ndarray:
+    """Label posteriors after loopy message passing; exact where the graph has no loops.
 
-    Messages are passed until none changes by more than `tolerance`.  The
-    steps shrink slowly, so that messages that would swing for ever settle too.
+    Each entry of `edges` holds the two ends of many edges and the log table
+    they share.  Messages are passed until none changes by more than
+    `tolerance`.  The steps shrink slowly, so that messages that would swing
+    for ever settle too.
     """
-    n = len(edges)
-    source, target = np.concatenate([edges[:, 0], edges[:, 1]]), np.concatenate([edges[:, 1], edges[:, 0]])
-    tables = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
-    back = np.concatenate([np.arange(n, 2 * n), np.arange(n)])
-    messages = np.zeros((2 * n, nodes.shape[1]))
+    ways = [way for a, b, table in edges for way in ((a, b, np.exp(table)), (b, a, np.exp(table.T)))]
+    messages = [np.zeros((len(source), nodes.shape[1]), nodes.dtype) for source, _, _ in ways]
 
     def beliefs() -> np.ndarray:
         total = nodes.copy()
-        np.add.at(total, target, messages)
+        for (_, target, _), sent in zip(ways, messages):
+            for label in range(nodes.shape[1]):
+                total[:, label] += np.bincount(target, sent[:, label], len(nodes))
         return total
 
-    step, change = 0.5, np.inf
+    step, change = 1.0, np.inf
     while change > tolerance:
-        sent = (beliefs()[source] - messages[back])[:, :, None] + tables
-        top = sent.max(axis=1, keepdims=True)
-        fresh = np.log(np.exp(sent - top).sum(axis=1)) + top[:, 0]
-        moved = step * (fresh - fresh.max(axis=1, keepdims=True) - messages)
-        messages += moved
-        step, change = 0.995 * step, np.abs(moved).max(initial=0.0)
+        total, change, old = beliefs(), 0.0, list(messages)
+        for i, (source, _, table) in enumerate(ways):
+            sent = total[source] - old[i ^ 1]
+            sent -= sent.max(axis=1, keepdims=True)
+            fresh = np.log(np.exp(sent) @ table.astype(nodes.dtype))
+            fresh -= fresh.max(axis=1, keepdims=True)
+            fresh -= old[i]
+            change = max(change, step * float(np.abs(fresh).max(initial=0.0)))
+            messages[i] = old[i] + step * fresh
+        step *= 0.98
     total = beliefs()
     total = np.exp(total - total.max(axis=1, keepdims=True))
     return total / total.sum(axis=1, keepdims=True)
 
 
-def inferred_spans(found: Mentions, known: Sequence[Span], model: MentionModel, sure: float) -> list[Span]:
+def inferred_spans(text: str, known: Sequence[Span], model: MentionModel, sure: float) -> list[Span]:
     """Spans that the random field adds to the known ones, without touching those.
 
-    The shared node of a token that is known somewhere has only the kinds known
-    for it, so that many repeats without evidence do not outvote the known one.
+    The shared node of a token that is known somewhere, or whose surroundings
+    alone make it `sure` somewhere, has only the kinds found there.  So many
+    repeats without evidence do not outvote the one that has it.
     """
-    if not found.spans:
+    found = mentions(text, lambda f: model.number.get(f, 0))
+    n, groups = len(found.starts), found.repeat.max(initial=-1) + 1
+    if not n:
         return []
-    ids = [[model.number.get(f, 0) for f in features] for features in found.features]
-    n = len(found.spans)
-    links = [(n + k, i) for k, same in enumerate(found.repeats) for i in same]
-    edges = np.array(found.chain + links, np.int64).reshape(-1, 2)
-    size = model.nodes.shape[1]
-    potentials = np.concatenate(
-        [np.broadcast_to(table, (len(e), size, size)) for table, e in ((model.chain, found.chain), (model.skip, links))]
-    )
-    nodes = model.nodes[ids].sum(axis=1)
-    taken = np.array(_labels(found.spans, known))
-    nodes[taken > 0] = -20.0
-    nodes[taken > 0, taken[taken > 0]] = 0.0
-    shared = np.tile(model.shared, (len(found.repeats), 1))
-    for node, same in zip(shared, found.repeats):
-        if kinds := set(taken[same]) - {0}:
-            node[[k for k in range(size) if k not in kinds]] = -1e9
-    posterior = loopy_posteriors(np.concatenate([nodes, shared]), edges, potentials)[:n]
+    nodes = np.concatenate([np.zeros((n, len(KINDS) + 1)), np.tile(model.shared, (groups, 1))]).astype(np.float32)
+    for column in found.features.T:
+        nodes[:n] += model.nodes[column]
+    alone = np.exp(nodes[:n] - nodes[:n].max(axis=1, keepdims=True))
+    alone = np.where(alone.max(axis=1) >= sure * alone.sum(axis=1), alone.argmax(axis=1), 0)
+    taken = _labels(found, known)
+    settled = np.flatnonzero(taken)
+    nodes[settled] = -_NEVER
+    nodes[settled, taken[settled]] = 0.0
+    linked = np.flatnonzero(found.repeat >= 0)
+    possible = np.zeros((groups, len(KINDS) + 1), bool)
+    possible[found.repeat[linked], np.where(taken, taken, alone)[linked]] = True
+    possible[:, 0] = False
+    nodes[n:][possible.any(axis=1, keepdims=True) & ~possible] = -_NEVER
+    behind = np.flatnonzero(found.follows)
+    edges = [(behind - 1, behind, model.chain), (n + found.repeat[linked], linked, model.skip)]
+    posterior = loopy_posteriors(nodes, edges)[:n]
     best = posterior.argmax(axis=1)
     fresh = (taken == 0) & (best > 0) & (posterior.max(axis=1) >= sure)
-    joined = {b: a for a, b in found.chain}
     spans: list[Span] = []
     for i in np.flatnonzero(fresh):
-        kind, (start, end) = KINDS[best[i] - 1], found.spans[i]
-        if spans and joined.get(i) == i - 1 and fresh[i - 1] and best[i - 1] == best[i]:
-            spans[-1] = (kind, spans[-1][1], end)
-        else:
-            spans.append((kind, start, end))
+        kind, start, end = KINDS[best[i] - 1], int(found.starts[i]), int(found.ends[i])
+        if spans and found.follows[i] and fresh[i - 1] and best[i - 1] == best[i]:
+            start = spans.pop()[1]
+        spans.append((kind, start, end))
     return spans
 
 
@@ -247,7 +344,7 @@ def personal_data(docs: DataFrame, model: MentionModel, sure: float = 0.9) -> Da
         if not text or not _HINT.search(text):
             return []
         known = pattern_spans(text)
-        added = inferred_spans(mentions(text), known, shared.value, sure)
+        added = inferred_spans(text, known, shared.value, sure)
         rows = [(KINDS.index(k), a, b, True) for k, a, b in known] + [(KINDS.index(k), a, b, False) for k, a, b in added]
         return [{"kind": KINDS[k], "start": a, "end": b, "pattern": p} for k, a, b, p in sorted(rows)]
 

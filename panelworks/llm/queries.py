@@ -15,7 +15,7 @@ from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
 from panelworks.llm.mixing import mixing_order
 from panelworks.llm.neighbours import nearest_neighbours
-from panelworks.llm.personal_data import KINDS, fit_mention_model, personal_data, training_texts
+from panelworks.llm.personal_data import PATTERN_KINDS, fit_mention_model, personal_data, training_texts
 from panelworks.llm.search import ranked_search
 from panelworks.llm.simhash import near_duplicates
 from panelworks.llm.substrings import remove_repeated_passages
@@ -92,7 +92,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS), _sha256(written(by_pattern)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, PATTERN_KINDS), _sha256(written(by_pattern)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
 def _held_out() -> Column:

@@ -22,7 +22,7 @@ from panelworks.llm.language import detect_languages, fit_language_model, letter
 from panelworks.llm.licences import licence_spans
 from panelworks.llm.lines import dedup_lines
 from panelworks.llm.mixing import block_slots, mixing_order, whole_weights
-from panelworks.llm.personal_data import fit_mention_model, inferred_spans, mentions, pattern_spans, personal_data
+from panelworks.llm.personal_data import fit_mention_model, inferred_spans, pattern_spans, personal_data
 from panelworks.llm.sampling import hash_sample
 from panelworks.llm.simhash import _joined, _verified_links, fingerprint, near_duplicates
 from panelworks.llm.substrings import remove_repeated_passages
@@ -249,14 +249,14 @@ def test_repeated_mentions_share_their_label():
     known = "card 4111111111111111 now " * 3
     model = fit_mention_model([known, "order 4222222222222 sent"] * 20)
     twin = "card 4111111111111111 and later 4111-1111-1111-1111x"
-    assert [k for k, *_ in inferred_spans(mentions(twin), pattern_spans(twin)[:1], model, 0.5)] == ["card"]
+    assert [k for k, *_ in inferred_spans(twin, pattern_spans(twin)[:1], model, 0.5)] == ["card"]
 
 
 def test_a_label_reaches_every_repeat():
     # Card numbers made up for the test.
     model = fit_mention_model(["card 4111111111111111 now " * 3] * 20 + ["order 4222222222222 sent " * 3] * 20)
     text = "card 4111111111111111 and later " + "some 4111/1111/1111/1111 words " * 40
-    assert [k for k, *_ in inferred_spans(mentions(text), pattern_spans(text), model, 0.9)] == ["card"] * 40
+    assert [k for k, *_ in inferred_spans(text, pattern_spans(text), model, 0.9)] == ["card"] * 40
 
 
 def test_languages_of_held_out_documents(spark, data_root):
