@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from importlib.resources import files as files_of
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,13 @@ NOTICES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
 
+
+def licence_texts() -> list[tuple[str, str]]:
+    """Label and full text of the common licences in the folder `licence_texts`, one file each, named label-version."""
+    files = sorted((files_of(__package__) / "licence_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").split("-")[0], f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt")]
+
+
 SPANS = (
     "doc_id bigint, n_words bigint, "
     "phrases array<struct<label:string, start:bigint>>, "
@@ -50,10 +59,10 @@ class TemplateAutomaton:
     """Suffix automaton over the words of several templates.
 
     State 0 is the root.  `places[s]` lists (template, end) of every place
-    where the passages of state `s` end.
+    where the passages of state `s` end, if those can have `least` words.
     """
 
-    def __init__(self, templates: Sequence[Sequence[bytes]]):
+    def __init__(self, templates: Sequence[Sequence[bytes]], least: int = 1):
         self.lengths = [len(t) for t in templates]
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.longest = [-1], [0]
@@ -64,7 +73,8 @@ class TemplateAutomaton:
                 last = self._append(last, word)
                 self.places[last].add((t, end))
         for state in sorted(range(1, len(self.next)), key=self.longest.__getitem__, reverse=True):
-            self.places[self.link[state]] |= self.places[state]
+            if self.longest[self.link[state]] >= least:
+                self.places[self.link[state]] |= self.places[state]
 
     def _new(self, longest: int, edges: dict[bytes, int], link: int) -> int:
         self.next.append(edges)
@@ -119,12 +129,13 @@ class TemplateAutomaton:
 class LicenceScanner:
     """Finds the places of phrases and the covered spans of notices in a list of words."""
 
-    def __init__(self, phrases: Mapping[str, str], notices: Sequence[tuple[str, str]], max_gap: int, min_cover: float):
-        self.phrases = [(alphanumeric_words(p.encode()), label) for p, label in phrases.items()]
+    def __init__(self, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]], min_match: int, max_gap: int, min_cover: float):
+        self.phrases = [(alphanumeric_words(p.encode()), label) for p, label in phrases]
         self.notices = [(alphanumeric_words(text.encode()), label) for label, text in notices]
-        self.automaton = TemplateAutomaton([w for w, _ in self.phrases + self.notices])
-        self.least = min([2, *(len(w) for w, _ in self.phrases)])
-        self.max_gap, self.min_cover = max_gap, min_cover
+        self.automaton = TemplateAutomaton([w for w, _ in self.phrases + self.notices], min_match)
+        self.least = min([min_match, *(len(w) for w, _ in self.phrases)])
+        self.min_match, self.min_cover = min_match, min_cover
+        self.gaps = [min(max_gap, size // 3) for size in self.automaton.lengths]
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[str, int]], list[tuple[str, int, int, float]]]:
         places: set[tuple[int, str]] = set()
@@ -135,50 +146,63 @@ class LicenceScanner:
                 for i in range(start, end - len(phrase) + 1):
                     if words[i : i + len(phrase)] == phrase:
                         places.add((i, label))
+            if length < self.min_match:
+                continue
             for template, t_end in self.automaton.places[state]:
                 if template >= len(self.phrases):
-                    self._chain(chains[template], start, end, t_end)
+                    self._chain(chains[template], start, end, t_end, self.gaps[template])
         spans = []
         for template, found in chains.items():
             size, label = self.automaton.lengths[template], self.notices[template - len(self.phrases)][1]
             spans += [(label, a, b, covered / size) for a, b, _, covered in found if covered >= self.min_cover * size]
         return [(label, i) for i, label in sorted(places)], sorted(spans, key=lambda s: s[1:3] + s[:1])
 
-    def _chain(self, chains: list[list[int]], start: int, end: int, t_end: int) -> None:
+    def _chain(self, chains: list[list[int]], start: int, end: int, t_end: int, max_gap: int) -> None:
         """Extend the latest chain [start, end, template end, words covered] that this match can follow.
 
         `chains` is ordered by end, so the search stops at the first that ended too early.
         """
         for i in range(len(chains) - 1, -1, -1):
             first, last, t_last, covered = chains[i]
-            if start - last > self.max_gap:
+            if start - last > max_gap:
                 break
             fresh = min(end - max(start, last), t_end - max(t_end - (end - start), t_last))
-            if fresh > 0 and t_end - fresh - t_last <= self.max_gap:
+            if fresh > 0 and t_end - fresh - t_last <= max_gap:
                 del chains[i]
                 chains.append([first, end, t_end, covered + fresh])
                 return
         chains.append([start, end, t_end, end - start])
 
 
+@lru_cache(maxsize=1)
+def _scanner(*settings) -> LicenceScanner:
+    """The scanner for these settings, built once in each worker."""
+    return LicenceScanner(*settings)
+
+
 def licence_spans(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    notices: Sequence[tuple[str, str]] = tuple(NOTICES),
-    max_gap: int = 4,
+    notices: Sequence[tuple[str, str]] | None = None,
+    min_match: int = 4,
+    max_gap: int = 12,
     min_cover: float = 0.8,
 ) -> DataFrame:
     """One row per document with the licence phrases and notices in its whole text.
 
     `phrases` gives each word place of a phrase; `notices` gives word spans
-    (end exclusive) that cover at least `min_cover` of a notice, with gaps of
-    at most `max_gap` words.  Matching ignores the case of A-Z and all ASCII
-    punctuation.  A null or empty text has no words and no places.  Columns
+    (end exclusive) that cover at least `min_cover` of a notice by passages of
+    `min_match` words or more, with gaps of at most `max_gap` words and a third
+    of the notice.  By default the notices are `NOTICES` and the full texts of
+    common licences.  Matching ignores the case of A-Z and all ASCII punctuation.  A null or empty text has no words and no places.  Columns
     other than `doc_id` and `text` are ignored.
     """
 
+    templates = tuple(NOTICES + licence_texts() if notices is None else notices)
+    settings = (tuple(phrases.items()), templates, min_match, max_gap, min_cover)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenceScanner(phrases, notices, max_gap, min_cover)
+        scanner = _scanner(*settings)
         for batch in batches:
             n_words, places, spans = [], [], []
             for text in texts(batch, "text"):
