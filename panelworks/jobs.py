@@ -91,9 +91,11 @@ def fetch_indicator_responses(spark: SparkSession, root: str) -> DataFrame:
     return successful_responses(read_indicator_feed(spark, root))
 
 
-def indicator_feed_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Feed responses that yield no records, with the reason."""
-    return feed_failures(read_indicator_feed(spark, root))
+def indicator_feed_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write feed responses that yield no records to a quarantine table, with the reason; return it read back."""
+    out = _out(spark, out, "indicator-quarantine")
+    feed_failures(read_indicator_feed(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 # Silver ------------------------------------------------------------------
@@ -611,12 +613,13 @@ def month_batch(staged: DataFrame, month: str) -> DataFrame:
 
 
 def merge_case_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert case reports month by month of publication into an initially empty silver cases table."""
+    """Upsert case reports month by month of publication into the silver cases table under `out`, empty at first."""
     base = _out(spark, out, "merged-cases")
-    location = f"{base}/silver_cases"
-    staged = stage_by_month(spark, read_case_reports(spark, root), f"{base}/_batches")
+    location, batches = f"{base}/silver_cases", fresh_dir(spark, "case-batches")
+    staged = stage_by_month(spark, read_case_reports(spark, root), batches)
     for month in publication_months(staged):
         incremental.upsert_case_batch(spark, location, month_batch(staged, month))
+    remove_own(spark, batches)
     return incremental.read_silver_cases(spark, location)
 
 
@@ -651,28 +654,32 @@ def stage_by_line_range(spark: SparkSession, lines: DataFrame, ranges, folder: s
 
 
 def merge_vaccination_batches(spark: SparkSession, root: str, out: str | None = None, batches: int = 10) -> DataFrame:
-    """Merge vaccination lines in consecutive line_id ranges into an initially empty silver table."""
+    """Merge vaccination lines in consecutive line_id ranges into the silver table under `out`, empty at first."""
     base = _out(spark, out, "merged-vaccination")
     lines = read_vaccination_csv(spark, root)
     ranges = line_id_batches(lines, batches)
-    staged = stage_by_line_range(spark, lines, ranges, f"{base}/_batches")
+    staged_path = fresh_dir(spark, "line-batches")
+    staged = stage_by_line_range(spark, lines, ranges, staged_path)
     for i in range(len(ranges)):
         batch = staged.filter(F.col(LINE_BATCH) == F.lit(i)).drop(LINE_BATCH)
         incremental.merge_vaccination_batch(spark, f"{base}/vaccination_lines", f"{base}/silver_vaccination", batch)
+    remove_own(spark, staged_path)
     return incremental.read_silver_vaccination(spark, f"{base}/silver_vaccination")
 
 
 def incremental_gold_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge case batches by publication month, replacing the gold rows of changed country-years."""
     base = _out(spark, out, "incremental-gold")
-    latest_path, vaccination_path = f"{base}/latest_life_expectancy", f"{base}/vaccination_yearly"
+    inputs = fresh_dir(spark, "gold-inputs")
+    latest_path, vaccination_path = f"{inputs}/latest_life_expectancy", f"{inputs}/vaccination_yearly"
     latest_life_expectancy(spark, root).write.parquet(latest_path)
     vaccination_yearly(spark, root).write.parquet(vaccination_path)
     latest, vaccination = spark.read.parquet(latest_path), spark.read.parquet(vaccination_path)
-    staged = stage_by_month(spark, read_case_reports(spark, root), f"{base}/_batches")
+    staged = stage_by_month(spark, read_case_reports(spark, root), f"{inputs}/case_batches")
     for month in publication_months(staged):
         changed_path = fresh_dir(spark, "cases-changed")
         changed = incremental.upsert_case_batch(spark, f"{base}/silver_cases", month_batch(staged, month), changed_path)
         incremental.refresh_gold_pairs(spark, f"{base}/gold", f"{base}/silver_cases", changed, latest, vaccination)
         remove_own(spark, changed_path)
+    remove_own(spark, inputs)
     return incremental.read_gold(spark, f"{base}/gold")
