@@ -92,7 +92,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, PATTERN_KINDS), _sha256(written(by_pattern)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        _sha256(written(by_pattern)).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["kind"] == "secret")).cast("bigint").alias("n_secret"),
+    )
 
 
 def _held_out() -> Column:
