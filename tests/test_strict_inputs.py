@@ -59,6 +59,24 @@ def test_replayed_case_batch_reports_its_pairs_again(spark, data_root, scratch):
     assert sorted(first.collect()) == sorted(again.collect())
 
 
+def test_case_batch_rewrites_a_month_only_to_replace_a_row_there(spark, scratch):
+    days = [(5, "A", "2020-01-01"), (6, "A", "2020-02-01"), (7, "A", None), (8, "B", "2020-01-02"), (9, "A", "2020-01-01"), (3, "A", "2020-02-01")]
+    table, full = f"{scratch}/silver", jobs.SILVER_CASES
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields if f.name not in ("record_id", "iso_code", "date", "year")]
+    reports = spark.createDataFrame(days, "record_id bigint, iso_code string, date string").withColumn("date", F.to_date("date")).select("*", *columns)
+
+    def files_of(month):
+        return {name for name in os.listdir(f"{table}/{month}") if name.endswith(".parquet")}
+
+    upsert_case_batch(spark, table, reports.where("record_id between 5 and 7"))
+    january, february = files_of("year=2020/month_part=1"), files_of("year=2020/month_part=2")
+    for _ in range(2):
+        upsert_case_batch(spark, table, reports.where("record_id not between 5 and 7"))
+        assert january < files_of("year=2020/month_part=1") and len(files_of("year=2020/month_part=1")) == 2
+        assert not february & files_of("year=2020/month_part=2")
+        assert sorted(r.record_id for r in read_silver_cases(spark, table).collect()) == [3, 5, 7, 8]
+
+
 def test_stop_while_partitions_are_replaced_loses_no_row(spark, data_root, scratch, monkeypatch):
     reports = jobs.read_case_reports(spark, os.path.join(data_root, "odd"))
     table, move_in = f"{scratch}/silver", files._move_in
