@@ -43,22 +43,35 @@ def _all_pieces(name: str) -> Column:
     return F.array_distinct(found)
 
 
+def compared_pairs(asked: DataFrame, names: DataFrame) -> DataFrame:
+    """`name`, `_most` and `_known`: the pairs of an asked `name` and a `_known` one that may differ in few characters.
+
+    A name that is known itself needs no comparison.  Another is compared
+    only with names that have one of its pieces at about the same place, so
+    the work doesn't grow with all pairs of names.  Piece and place together
+    are the key of the join: pieces alone are few and would gather most
+    pairs in a few tasks.
+    """
+    unknown = asked.join(names, F.col("name") == F.col("_known"), "left_anti")
+    unknown = unknown.withColumn("_most", F.floor(F.length("name") / LETTERS_PER_MISTAKE).cast("int"))
+    pieces = unknown.select("name", "_most", F.inline(_pieces("name", F.col("_most"))).alias("at", "piece"))
+    pieces = pieces.select("name", "_most", "piece", F.explode(F.sequence(F.col("at") - F.col("_most"), F.col("at") + F.col("_most"))).alias("at"))
+    parts = names.select("_known", F.inline(_all_pieces("_known")).alias("at", "piece"))
+    near = F.abs(F.length("name") - F.length("_known")) <= F.col("_most")
+    return pieces.join(parts, ["piece", "at"]).where(near).select("name", "_most", "_known").distinct()
+
+
 def matching_codes(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """`name`, `distance` and `candidates` for each wanted `name` that is close to a known one.
 
     `known` has names with their `iso_code`.  A name may differ in a fifth of
-    its characters.  Only names that share a piece at about the same place
-    are compared, so the work doesn't grow with all pairs of names.
+    its characters.
     """
-    mistakes = F.floor(F.length("name") / LETTERS_PER_MISTAKE).cast("int")
-    asked = wanted.select("name").where("name <> ''").distinct().withColumn("_most", mistakes)
-    asked = asked.select("name", "_most", F.inline(_pieces("name", F.col("_most"))).alias("at", "piece"))
+    asked = wanted.select("name").where("name <> ''").distinct()
     names = known.select(F.col("name").alias("_known")).where("_known <> ''").distinct()
-    names = names.select("_known", F.inline(_all_pieces("_known")).alias("_at", "piece"))
-    near = (F.abs(F.col("at") - F.col("_at")) <= F.col("_most")) & (F.abs(F.length("name") - F.length("_known")) <= F.col("_most"))
-    pairs = asked.join(names, "piece").where(near).select("name", "_most", "_known").distinct()
-    distance = F.levenshtein("name", "_known")
-    close = pairs.withColumn("distance", distance).where(F.col("distance") <= F.col("_most"))
+    same = asked.join(names, F.col("name") == F.col("_known")).select("name", "_known", F.lit(0).alias("distance"))
+    pairs = compared_pairs(asked, names).withColumn("distance", F.levenshtein("name", "_known"))
+    close = same.unionByName(pairs.where(F.col("distance") <= F.col("_most")).drop("_most"))
     codes = close.join(known.select(F.col("name").alias("_known"), "iso_code"), "_known")
     best = codes.groupBy("name", "distance").agg(F.array_sort(F.collect_set("iso_code")).alias("candidates"))
     return best.groupBy("name").agg(F.min(F.struct("distance", "candidates")).alias("_best")).select("name", "_best.*")

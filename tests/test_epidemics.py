@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelworks import jobs
 from panelworks.plans import history, incidence
 from panelworks.plans.forecast import forecast_weekly_cases
-from panelworks.plans.area_names import compared_name, recover_area_codes
+from panelworks.plans.area_names import compared_name, compared_pairs, recover_area_codes
 from panelworks.plans.within_areas import TERMS, fit_within_areas
 from tests.reference import duckdb_rows, normalized
 
@@ -135,6 +135,12 @@ def test_recovered_codes_match_a_search_over_all_pairs(spark):
         assert r.iso_code == (codes[0] if len(codes) == 1 else None) and r.name == changed[r.row_id - 1000]
 
 
+def test_only_unknown_names_are_compared(spark):
+    names = spark.createDataFrame([(f"area {n}",) for n in range(100, 200)], "_known string")
+    asked = names.selectExpr("_known as name").union(spark.createDataFrame([("arae 150",)], "name string"))
+    assert {r.name for r in compared_pairs(asked, names).collect()} == {"arae 150"}
+
+
 def test_forecasts_beat_carrying_the_last_week_on(spark, data_root):
     """The course of all areas is cut off at several weeks, and what came next is compared."""
     days = jobs.daily_incidence(spark, os.path.join(data_root, "sf0.01")).cache()
