@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from panelworks import jobs
 from panelworks.functions import parse_double_strict
-from panelworks.plans.incremental import read_silver_cases, upsert_case_batch
+from panelworks.plans.incremental import merge_vaccination_batch, read_silver_cases, read_silver_vaccination, upsert_case_batch
 from panelworks.plans.refresh import read_published
 from panelworks.plans.silver import silver_cases
+from panelworks.schemas import VACCINATION_REPORTS
 from panelworks.sinks import files
 from panelworks.sinks.files import read_csv, write_csv
 from panelworks.sources.indicator import feed_failures
@@ -77,6 +78,23 @@ def test_case_batch_rewrites_a_month_only_to_replace_a_row_there(spark, scratch)
         assert sorted(r.record_id for r in read_silver_cases(spark, table).collect()) == [3, 5, 7, 8]
 
 
+def test_vaccination_batch_rewrites_only_buckets_of_known_areas(spark, scratch):
+    days = [(1, "A", "2021-01-01", 5.0), (2, "B", "2021-01-01", 7.0), (3, "C", "2021-01-02", 1.0), (4, "B", "2021-01-02", None)]
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in VACCINATION_REPORTS.fields if f.name not in ("line_id", "iso_code", "date", "total_vaccinations")]
+    lines = spark.createDataFrame(days, "line_id bigint, iso_code string, date string, total_vaccinations double").withColumn("date", F.to_date("date")).select("*", *missing)
+
+    def stored_files():
+        return {(folder, name) for folder, _, names in os.walk(f"{scratch}/silver") for name in names if name.endswith(".parquet")}
+
+    merge_vaccination_batch(spark, f"{scratch}/lines", f"{scratch}/silver", lines.where("line_id < 3"))
+    before = stored_files()
+    for _ in range(2):
+        merge_vaccination_batch(spark, f"{scratch}/lines", f"{scratch}/silver", lines.where("line_id >= 3"))
+        assert len(before) == 2 and len(before & stored_files()) == 1
+        found = read_silver_vaccination(spark, f"{scratch}/silver").select("line_id", "total_vaccinations").collect()
+        assert sorted(map(tuple, found)) == [(1, 5.0), (2, 7.0), (3, 1.0), (4, 7.0)]
+
+
 def test_stop_while_partitions_are_replaced_loses_no_row(spark, data_root, scratch, monkeypatch):
     reports = jobs.read_case_reports(spark, os.path.join(data_root, "odd"))
     table, move_in = f"{scratch}/silver", files._move_in
