@@ -25,6 +25,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _or_fail(parsed: Column, text: Column, message: str) -> Column:
+    """`parsed`, which is written once, so that each text is parsed once; the job fails if it is null for a text."""
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(message), text))))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes null; every other double, null included, is unchanged."""
     c = _col(c)
@@ -34,7 +39,7 @@ def nan_to_null(c: str | Column) -> Column:
 def missing_to_null(c: str | Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Null, empty text and the exact missing-value tokens become null."""
     c = _col(c)
-    return F.when((c == F.lit("")) | c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    return F.when(~c.isin("", *tokens), c)
 
 
 def parse_date_strict(c: str | Column, name: str = "date", fmt: str = DATE_FORMAT) -> Column:
@@ -43,12 +48,7 @@ def parse_date_strict(c: str | Column, name: str = "date", fmt: str = DATE_FORMA
     The failure does not depend on the session's ANSI setting: the parse is
     tolerant and a non-null text that yields no date raises explicitly.
     """
-    c = _col(c)
-    parsed = F.try_to_date(c, fmt)
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"invalid {name} text, expected {fmt}: "), c)),
-    ).otherwise(parsed)
+    return _or_fail(F.try_to_date(_col(c), fmt), _col(c), f"invalid {name} text, expected {fmt}: ")
 
 
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -60,11 +60,7 @@ def parse_double_strict(c: str | Column, name: str = "value") -> Column:
     Texts that a cast would also take, such as '1d', 'inf' or 'NAN', are invalid.
     """
     c = _col(c)
-    parsed = F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double"))
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"invalid number text in {name}: "), c)),
-    ).otherwise(parsed)
+    return _or_fail(F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double")), c, f"invalid number text in {name}: ")
 
 
 def count_delimited_items(c: str | Column, delimiter: str = ",") -> Column:

@@ -39,7 +39,8 @@ def _rows(lines: DataFrame) -> DataFrame:
     """`file`, `place` and `text` of every row, put together from the lines that it spans.
 
     Windows over a split are bounded by its size, windows over a file run
-    over one line per split.
+    over one line per split.  Those few rows are sent to the lines, which stay
+    where they are.
     """
     here = Window.partitionBy("file", "split").orderBy("place")
     before = here.rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +51,7 @@ def _rows(lines: DataFrame) -> DataFrame:
     opened = ends.select(
         F.col("file").alias("_file"), F.col("split").alias("_split"), (F.coalesce(F.sum("_quotes").over(split_order), F.lit(0)) % 2).alias("_open")
     )
-    marked = counted.join(opened, (F.col("file") == F.col("_file")) & (F.col("split") == F.col("_split"))).select(
+    marked = counted.join(F.broadcast(opened), (F.col("file") == F.col("_file")) & (F.col("split") == F.col("_split"))).select(
         "file", "split", "place", "line", "quotes", ((F.col("_before") + F.col("_open")) % 2 == 0).alias("_begins")
     )
     whole = marked.where(F.col("_begins") & (F.col("quotes") % 2 == 0)).select("file", "place", F.col("line").alias("text"))
@@ -61,7 +62,7 @@ def _rows(lines: DataFrame) -> DataFrame:
     carried = last_starts.select(
         F.col("file").alias("_file"), F.col("split").alias("_split"), F.last("_last", ignorenulls=True).over(split_order).alias("_carried")
     )
-    joined = starts.join(carried, (F.col("file") == F.col("_file")) & (F.col("split") == F.col("_split")))
+    joined = starts.join(F.broadcast(carried), (F.col("file") == F.col("_file")) & (F.col("split") == F.col("_split")))
     texts = F.array_sort(F.collect_list(F.struct("place", "line")))
     broken = joined.groupBy("file", F.coalesce("_start", "_carried").alias("_row")).agg(F.array_join(texts["line"], "\n").alias("text"))
     return whole.union(broken.select("file", "_row", "text"))
@@ -80,7 +81,7 @@ def read_csv_in_order(spark: SparkSession, path: str, empty: str | None = None)
     header = spark.read.options(**_OPTIONS).option("header", "true").csv(path).columns
     rows = _rows(_placed_lines(spark, path)).withColumn("text", F.regexp_replace("text", "\r$", ""))
     files = rows.groupBy("file").agg(F.min("place").alias("_header")).withColumn("_rank", F.row_number().over(Window.orderBy("file")) - 1)
-    body = rows.join(files, "file").where((F.col("place") > F.col("_header")) & (F.col("text") != ""))
+    body = rows.join(F.broadcast(files), "file").where((F.col("place") > F.col("_header")) & (F.col("text") != ""))
     fields = ", ".join(f"`{name}` string" for name in header)
     place = F.shiftleft(F.col("_rank").cast("bigint"), _FILE_BITS) + F.col("place")
     return body.select(place.alias(PLACE), F.from_csv("text", fields, options).alias("_row")).select(PLACE, "_row.*")
