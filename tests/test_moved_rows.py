@@ -1,4 +1,4 @@
-"""File readers move and parse rows no more often than they must."""
+"""Merges and file readers move wide rows no more often than they must."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from panelworks.functions import parse_date_strict, parse_double_strict
+from panelworks.plans import incremental
 from panelworks.sources.csv_files import read_csv_in_order
 
 
@@ -24,6 +25,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_merged_case_reports_move_once(spark, no_automatic_broadcast):
+    columns = "record_id long, iso_code string, date date, year int, month_part int"
+    day, other = date(2021, 3, 1), date(2021, 3, 2)
+    stored = spark.createDataFrame([(5, "AAA", day, 2021, 3), (9, "BBB", None, None, None)], columns)
+    batch = spark.createDataFrame(
+        [(4, "AAA", day, 2021, 3), (6, "AAA", day, 2021, 3), (8, "AAA", other, 2021, 3), (7, "AAA", other, 2021, 3), (10, "BBB", None, None, None)],
+        columns,
+    )
+    first = incremental._first_reports(batch, stored, 2)
+    assert _plan(first).count("Exchange") == 1
+    assert sorted((r["record_id"], r["_stored"]) for r in first.collect()) == [(4, 5), (7, None), (10, 9)]
+
+
 def test_csv_lines_are_not_moved_to_join_small_tables(spark, scratch, no_automatic_broadcast):
     spark.createDataFrame([("a", "b\nc"), ("d", "e")], "x string, y string").write.csv(scratch + "/csv", header=True)
     rows = read_csv_in_order(spark, scratch + "/csv")
