@@ -5,6 +5,7 @@ from panelworks.sources.indicator import (
     classify_feed_responses,
     feed_failures,
     flatten_feed_records,
+    spread_responses,
     successful_responses,
 )
 from panelworks.sources.tables import read_table, read_table_optional
@@ -27,5 +28,6 @@ __all__ = [
     "read_vaccination_csv",
     "read_vaccination_optional",
     "scan_csv_text",
+    "spread_responses",
     "successful_responses",
 ]

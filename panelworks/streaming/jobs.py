@@ -20,7 +20,13 @@ from panelworks.plans import gold, incremental, quality
 from panelworks.schemas import CASE_REPORTS_RAW, INDICATOR_FEED, VACCINATION_REPORTS_TEXT
 from panelworks.session import fresh_dir
 from panelworks.sinks.files import path_exists, remove_own, replace_rows
-from panelworks.sources import feed_failures, flatten_feed_records, normalize_case_reports, normalize_vaccination_text
+from panelworks.sources import (
+    feed_failures,
+    flatten_feed_records,
+    normalize_case_reports,
+    normalize_vaccination_text,
+    spread_responses,
+)
 
 log = logging.getLogger(__name__)
 
@@ -222,7 +228,7 @@ def run_indicator_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_responses(batch).persist()
         flatten_feed_records(batch).write.mode("overwrite").parquet(f"{tables.indicator_landing}/batch={batch_id}")
         failures_path = f"{tables.indicator_failures}/batch={batch_id}"
         feed_failures(batch).write.mode("overwrite").parquet(failures_path)

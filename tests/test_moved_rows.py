@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelworks.functions import parse_date_strict, parse_double_strict
 from panelworks.plans import incremental
+from panelworks.sources import flatten_feed_records, spread_responses
 from panelworks.sources.csv_files import read_csv_in_order
 
 
@@ -52,3 +54,15 @@ def test_texts_are_parsed_once(spark):
     plan = parsed._jdf.queryExecution().analyzed().toString()
     assert plan.count("RLIKE") == 1
     assert plan.count("try_to_date") == 1
+
+
+def test_responses_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    # Made-up responses with one record each, long enough not to be gathered in one task again.
+    long_text = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.sha2(F.concat_ws("-", F.col("id"), i), 256)))
+    bodies = F.concat(F.lit('{"value": [{"Id": '), F.col("id"), F.lit(', "Comments": "'), long_text, F.lit('"}]}'))
+    feed = spark.range(64, numPartitions=1).select(F.col("id").alias("response_id"), F.lit(200).alias("http_status"), bodies.alias("body"))
+    feed.write.parquet(f"{scratch}/feed")
+    records = flatten_feed_records(spread_responses(spark.read.parquet(f"{scratch}/feed")))
+    rows = records.select("Id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["Id"] for r in rows) == list(range(64))
+    assert len({r["task"] for r in rows}) > 1
